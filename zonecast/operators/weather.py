@@ -117,7 +117,8 @@ def one_reading_per_stamp(readings_df: DataFrame) -> DataFrame:
     Remaining ties (two different responses with the same start) are broken by
     the values, so the choice is deterministic.
     """
-    best = F.max(F.struct("start_s", "temp", "precip")).alias("best")
+    order = ["start_s"] if "start_s" in readings_df.columns else []
+    best = F.max(F.struct(*order, "temp", "precip")).alias("best")
     return readings_df.groupBy("reading_ts").agg(best).select(
         "reading_ts", F.col("best.temp").alias("temp"), F.col("best.precip").alias("precip")
     )
@@ -126,8 +127,8 @@ def one_reading_per_stamp(readings_df: DataFrame) -> DataFrame:
 def upsample(readings_df: DataFrame) -> DataFrame:
     """Carry readings forward onto the 15-minute grid (backward as-of match).
 
-    Input: reading_ts, temp, precip (several readings may share a stamp; one
-    is kept per stamp).  Output: one row per grid point from the earliest
+    Input: reading_ts, temp, precip and optionally start_s (several readings
+    may share a stamp; one is kept per stamp, preferring the later start_s).  Output: one row per grid point from the earliest
     reading floored to the latest reading floored: time_bin, temp, precip.
     """
     r = one_reading_per_stamp(readings_df).withColumn("day", F.col("reading_ts").cast("date"))

@@ -88,3 +88,24 @@ def minutes_between(start: Column, end: Column) -> Column:
         + F.extract(F.lit("HOUR"), gap).cast("bigint") * F.lit(60)
         + F.extract(F.lit("MINUTE"), gap).cast("bigint")
     )
+
+
+def as_utc_instant(ts: Column) -> Column:
+    """The instant (``TIMESTAMP``) whose UTC wall time is the naive ``ts``.
+
+    Streaming watermarks need an instant; reading the wall time as UTC keeps
+    every bin and gap independent of the session time zone.
+    """
+    gap = ts - epoch_ntz()
+    whole = (
+        (F.extract(F.lit("DAY"), gap).cast("bigint") * F.lit(24)
+         + F.extract(F.lit("HOUR"), gap).cast("bigint")) * F.lit(60)
+        + F.extract(F.lit("MINUTE"), gap).cast("bigint")
+    ) * F.lit(60_000_000)
+    micros = whole + (F.extract(F.lit("SECOND"), gap) * F.lit(1_000_000)).cast("bigint")
+    return F.timestamp_micros(micros)
+
+
+def utc_instant_to_ntz(instant: Column) -> Column:
+    """The naive UTC wall time of an instant (inverse of ``as_utc_instant``)."""
+    return micros_to_ntz(F.unix_micros(instant))

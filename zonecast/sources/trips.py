@@ -145,3 +145,20 @@ def scan_records(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
         .option("pathGlobFilter", pattern)
         .parquet(data_dir)
     )
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    """(family, file) for every trip file in ``data_dir``, in file-name order.
+
+    Only the file listing is consulted; no data is read.
+    """
+    files = [
+        (family, f) for family, df in present_families(spark, data_dir) for f in df.inputFiles()
+    ]
+    return sorted(files, key=lambda item: item[1])
+
+
+def read_trip_file(spark: SparkSession, family: str, path: str) -> DataFrame:
+    """One landed trip file in the common trip schema."""
+    schema = FAMILIES[family][1]
+    return standardize(spark.read.schema(schema).parquet(path), family, with_family=False)

@@ -129,3 +129,51 @@ def der_percentiles(cells: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).alias("cells"),
         F.percentile_approx("der", [0.5, 0.9], accuracy).alias("p"),
     ).select("zone", "cells", F.col("p")[0].alias("der_p50"), F.col("p")[1].alias("der_p90"))
+
+
+def zone_hour_profile(cells: DataFrame, surge_from: float = 1.2) -> DataFrame:
+    """Per zone and hour of day: cells, mean DER and the share of cells at or
+    above ``surge_from`` (Moderate Surge and up), to show when each zone is
+    usually short of drivers.  One grouped pass with partial aggregation."""
+    from zonecast.functions.time import hour_of
+
+    return cells.groupBy("zone", hour_of(F.col("time_bin")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.avg("der").alias("mean_der"),
+        (F.count(F.when(F.col("der") >= F.lit(surge_from), True)) / F.count(F.lit(1))).alias(
+            "surge_share"
+        ),
+    )
+
+
+def surge_episodes(cells: DataFrame, threshold: float = 1.5) -> DataFrame:
+    """Runs of back-to-back surge bins per zone.
+
+    A surge cell (DER at or above ``threshold``) continues an episode when the
+    zone's previous cell is a surge cell exactly one bin earlier; otherwise it
+    starts one.  Episodes are numbered with a running sum over each zone's
+    series (one window, partitioned by zone) and then aggregated.
+    """
+    from zonecast.functions.time import add_bins
+    from zonecast.operators.features import zone_order
+
+    order = zone_order()
+    is_surge = F.col("der") >= F.lit(threshold)
+    marked = cells.select(
+        "zone", "time_bin", "der", is_surge.alias("surge"),
+        F.lag(is_surge).over(order).alias("prev_surge"),
+        F.lag("time_bin").over(order).alias("prev_bin"),
+    ).where(F.col("surge"))
+    continues = F.coalesce(F.col("prev_surge"), F.lit(False)) & (
+        F.col("prev_bin") == add_bins(F.col("time_bin"), -1)
+    )
+    numbered = marked.withColumn(
+        "episode",
+        F.sum(F.when(continues, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    return numbered.groupBy("zone", "episode").agg(
+        F.min("time_bin").alias("start_bin"),
+        F.max("time_bin").alias("end_bin"),
+        F.count(F.lit(1)).alias("cells"),
+        F.max("der").alias("peak_der"),
+    ).select("zone", "start_bin", "end_bin", "cells", "peak_der")

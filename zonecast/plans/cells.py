@@ -301,3 +301,35 @@ SELECT 'fhvhv', (SELECT COUNT(*) FROM fhvhv_tripdata),
        COUNT(*) FILTER (WHERE p IS NOT NULL AND d IS NOT NULL AND d < p),
        COUNT(*) FILTER (WHERE p IS NOT NULL AND (p < TIMESTAMP '2025-01-01' OR p >= TIMESTAMP '2025-04-01'))
 FROM f"""
+
+
+def zone_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and hour of day: cells, mean DER and share of surge cells."""
+    return reports.zone_hour_profile(cell_ops.zone_cells(_trips(spark, data_dir)))
+
+
+def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of back-to-back cells at DER 1.5 or more, per zone."""
+    return reports.surge_episodes(cell_ops.zone_cells(_trips(spark, data_dir)))
+
+
+ZONE_HOUR_PROFILE_SQL = "WITH" + CELLS_SQL + """
+SELECT zone, CAST(hour(time_bin) AS INTEGER) AS hour, COUNT(*) AS cells, AVG(der) AS mean_der,
+       COUNT(*) FILTER (WHERE der >= 1.2) / CAST(COUNT(*) AS DOUBLE) AS surge_share
+FROM cells GROUP BY 1, 2"""
+
+SURGE_EPISODES_SQL = "WITH" + CELLS_SQL + """,
+marked AS (
+    SELECT zone, time_bin, der, der >= 1.5 AS surge,
+           LAG(der >= 1.5) OVER w AS prev_surge, LAG(time_bin) OVER w AS prev_bin
+    FROM cells WINDOW w AS (PARTITION BY zone ORDER BY time_bin)
+),
+numbered AS (
+    SELECT *, SUM(CASE WHEN COALESCE(prev_surge, false)
+                            AND prev_bin = time_bin - INTERVAL 15 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY zone ORDER BY time_bin ROWS UNBOUNDED PRECEDING) AS episode
+    FROM marked WHERE surge
+)
+SELECT zone, MIN(time_bin) AS start_bin, MAX(time_bin) AS end_bin, COUNT(*) AS cells,
+       MAX(der) AS peak_der
+FROM numbered GROUP BY zone, episode"""

@@ -33,8 +33,8 @@ from zonecast.settings import DEFAULT_CUTOFF
 from zonecast.sources.tables import (
     CELLS_COLUMNS,
     MissingDatasetError,
-    split_path,
     write_split,
+    write_splits,
     zone_group,
 )
 from zonecast.storage import is_complete
@@ -165,12 +165,11 @@ def refresh_splits(
     touched_zones: DataFrame | None,
     cutoff: str = DEFAULT_CUTOFF,
 ) -> None:
-    """Rewrite the train and test rows of the touched zone groups (all when None)."""
+    """Rewrite the train and test rows of the touched zone groups (all when None).
+
+    Each group's rows in each split only grow as cells arrive, so replacing
+    the (split, group) partitions present in the new rows is complete.
+    """
     source = cells if touched_zones is None else rows_of_groups(cells, zone_groups_of(touched_zones))
     labelled = drop_unlabeled(split_by_time(time_series_features(source), cutoff))
-    for split in ("train", "test"):
-        write_split(
-            labelled.where(F.col("split") == split),
-            split_path(splits_dir, split),
-            zones_only=touched_zones is not None,
-        )
+    write_splits(labelled, splits_dir, groups_only=touched_zones is not None)

@@ -10,8 +10,8 @@ Stages, each restartable:
    from a finished checkpoint and a different input never reuses it.
 3. From the written cells: per-zone features over all cells, the date split,
    and the dropping of unlabelled rows.
-4. Write train and test, replacing earlier output; readers check Spark's
-   commit marker, so they never use a half-written split.
+4. Write train and test in one job, replacing earlier output; readers check
+   Spark's commit marker, so they never use half-written splits.
 
 A stop at any point leaves either finished datasets or datasets without a
 commit marker; rerunning replaces the latter, so the end state equals one
@@ -133,9 +133,7 @@ def ensure_trip_job(
     """Folder of finished splits for these inputs, running the job only when needed."""
     run_key = f"{input_key(spark, data_dir)}|{cutoff}|{supply_time}"
     splits_dir = splits_path(out_dir)
-    done = _manifest(spark, out_dir) == run_key and all(
-        is_complete(spark, f"{splits_dir}/{s}") for s in ("train", "test")
-    )
+    done = _manifest(spark, out_dir) == run_key and is_complete(spark, splits_dir)
     if not done:
         run_trip_job(spark, data_dir, out_dir, cutoff, supply_time)
     return splits_dir

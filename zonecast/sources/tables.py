@@ -1,11 +1,14 @@
 """Tables the jobs write and read back: the cells checkpoint and the two splits.
 
-The train and test splits are two datasets.  Each is partitioned into a fixed
-number of zone groups (zone modulo ``ZONE_GROUPS``) and sorted by zone and
-time within a group, so each zone's series sits in one file per split and a
-refresh rewrites only the groups of the zones it touched.  The group count is
-fixed, so the number of folders does not grow with the data.  Readers accept
-a dataset only when Spark's commit marker shows the write finished.
+The train and test splits are written together in one job, as the ``split=train``
+and ``split=test`` partitions of one folder, so they are committed together: a
+reader never sees train from one run and test from another.  Within a split,
+rows are partitioned into a fixed number of zone groups (zone modulo
+``ZONE_GROUPS``) and sorted by zone and time, so each zone's series sits in one
+file per split and a refresh rewrites only the groups of the zones it touched.
+The group count is fixed, so the number of folders does not grow with the
+data.  Readers accept the splits only when Spark's commit marker shows the
+write finished; a split without rows reads as empty.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ LABELLED_SCHEMA = (
     "demand_velocity BIGINT, demand_velocity_lag_1 BIGINT, zone BIGINT, zone_group INT"
 )
 
+SPLITS_SCHEMA = LABELLED_SCHEMA + ", split STRING"
+
 ZONE_GROUPS = 16
 
 
@@ -59,45 +64,53 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELLS_SCHEMA).parquet(path)
 
 
-def split_path(splits_dir: str, split: str) -> str:
-    return f"{splits_dir.rstrip('/')}/{split}"
+def _grouped_write(rows: DataFrame, path: str, keys: tuple[str, ...], groups_only: bool) -> None:
+    """Write ``rows`` partitioned by ``keys`` and zone group, sorted by zone and time.
+
+    The sort starts with the partition columns, so Spark's writer keeps it.
+    With ``groups_only`` only the partitions present in ``rows`` are replaced.
+    """
+    grouped = rows.withColumn("zone_group", zone_group(F.col("zone")))
+    laid_out = grouped.repartition("zone_group").sortWithinPartitions(
+        *keys, "zone_group", "zone", "time_bin"
+    )
+    writer = laid_out.write.mode("overwrite").partitionBy(*keys, "zone_group")
+    if groups_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def write_split(rows: DataFrame, path: str, zones_only: bool = False) -> None:
-    """Write one split dataset partitioned by zone group, sorted by zone and time.
+    """Write one table of feature rows partitioned by zone group.
 
     With ``zones_only`` only the zone groups present in ``rows`` are replaced;
     other groups keep their files, so ``rows`` must hold every row of each
     group it touches.
     """
-    grouped = rows.select(*LABELLED_COLUMNS).withColumn("zone_group", zone_group(F.col("zone")))
-    laid_out = grouped.repartition("zone_group").sortWithinPartitions("zone", "time_bin")
-    writer = laid_out.write.mode("overwrite").partitionBy("zone_group")
-    if zones_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    _grouped_write(rows.select(*LABELLED_COLUMNS), path, (), zones_only)
 
 
-def write_splits(labelled: DataFrame, splits_dir: str) -> None:
-    """Write the train and test rows of ``labelled`` as two datasets.
+def write_splits(labelled: DataFrame, splits_dir: str, groups_only: bool = False) -> None:
+    """Write the train and test rows of ``labelled`` in one job.
 
-    Earlier output is replaced, so a smaller rerun leaves no stale rows; a
-    split with no rows is still written, empty.
+    Earlier output is replaced, so a smaller rerun leaves no stale rows.  With
+    ``groups_only`` only the (split, zone group) partitions present in
+    ``labelled`` are replaced.
     """
-    for split in SPLITS:
-        write_split(labelled.where(F.col("split") == split), split_path(splits_dir, split))
+    _grouped_write(labelled.select("split", *LABELLED_COLUMNS), splits_dir, ("split",), groups_only)
 
 
 def read_split(spark: SparkSession, splits_dir: str, split: str) -> DataFrame:
-    path = split_path(splits_dir, split)
-    if not is_complete(spark, path):
+    """One split's rows; a committed write without rows for it reads as empty."""
+    if split not in SPLITS:
+        raise ValueError(f"split must be one of {SPLITS}, not {split!r}")
+    if not is_complete(spark, splits_dir):
         raise MissingDatasetError(
-            f"{split} dataset not found at {path} (or its write did not finish); "
+            f"{split} dataset not found under {splits_dir} (or its write did not finish); "
             f"run {TRIP_JOB} first"
         )
-    return spark.read.schema(LABELLED_SCHEMA).parquet(path).select(
-        F.lit(split).alias("split"), *LABELLED_COLUMNS
-    )
+    table = spark.read.schema(SPLITS_SCHEMA).parquet(splits_dir)
+    return table.where(F.col("split") == split).select("split", *LABELLED_COLUMNS)
 
 
 def read_splits(spark: SparkSession, splits_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "zonecast"
 
+# Version of the on-disk layout of job outputs; part of every job folder's
+# key, so outputs written in an older layout are never mistaken for current.
+LAYOUT_VERSION = 2
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for job outputs, read from ``spark.checkpoint.dir``.
@@ -47,7 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, *key: object) -> str:
     """Folder for one job's outputs, distinct per input location and parameters."""
-    digest = hashlib.sha1("\x1f".join(str(k) for k in key).encode()).hexdigest()[:16]
+    parts = (LAYOUT_VERSION, *key)
+    digest = hashlib.sha1("\x1f".join(str(k) for k in parts).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/{_SUBDIR}/{job}/{digest}"
 
 

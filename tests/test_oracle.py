@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB on the shared
+"""Each job with DuckDB SQL returns the same rows as DuckDB on the shared
 tables and on the small table copy with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -47,6 +47,6 @@ def test_every_registered_sql_has_a_job():
 
 
 @pytest.mark.parametrize("module,name,sql", JOBS)
-def test_job_matches_reference_sql(spark, folder, duck, module, name, sql):
+def test_job_matches_duckdb_sql(spark, folder, duck, module, name, sql):
     result = getattr(module, name)(spark, folder)
     assert_same(result, duck.execute(sql).df(), tol=1e-9)

@@ -128,8 +128,8 @@ def checkpoint_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over views named after the tables, used by the tests
-# to check the jobs above with an independent engine.
+# DuckDB SQL over views named after the tables, stating what the jobs above
+# return; the tests compare the jobs with it on an independent engine.
 
 TRIPS_SQL = """
 trips AS (

@@ -177,7 +177,8 @@ def next_bin_heuristic_forecast(
 
 
 
-# Reference SQL (DuckDB) over views named after the tables, for the tests.
+# DuckDB SQL over views named after the tables, stating what the jobs above
+# return; the tests compare the jobs with it.
 
 FEATURES_SQL = CELLS_SQL + """,
 features AS (

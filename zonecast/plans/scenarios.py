@@ -82,7 +82,8 @@ def heuristic_baseline_mae(spark: SparkSession, data_dir: str, cutoff: str = DEF
 
 
 
-# Reference SQL (DuckDB) over views named after the tables, for the tests.
+# DuckDB SQL over views named after the tables, stating what the jobs above
+# return; the tests compare the jobs with it.
 
 
 def _number_sql(field: str) -> str:

@@ -62,7 +62,7 @@ def stream_zone_cells_watermarked(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.watermarked_cells(spark, data_dir, _out(spark, data_dir, "stream_zone_cells_watermarked"))
 
 
-# Reference SQL (DuckDB): once every landed record is read, each maintained
+# DuckDB SQL for the tests: once every landed record is read, each maintained
 # table equals the batch result over all records.
 STREAM_TRIP_INGEST_SQL = STANDARDIZE_TRIPS_SQL
 STREAM_ZONE_CELLS_SQL = ZONE_IMBALANCE_CELLS_SQL

@@ -83,7 +83,7 @@ def features_refresh_after_upsert(
     return tables.read_splits(spark, splits_dir)
 
 
-# Reference SQL (DuckDB): after all batches are merged the results equal a
+# DuckDB SQL for the tests: after all batches are merged the results equal a
 # full rebuild over every record.
 CELLS_UPSERT_SQL = ZONE_IMBALANCE_CELLS_SQL
 FEATURES_REFRESH_AFTER_UPSERT_SQL = TRIPS_TO_LABELLED_SPLITS_SQL

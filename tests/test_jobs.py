@@ -177,3 +177,37 @@ def test_stream_alerts_drop_cells_that_fall_back(spark, tmp_path):
         ("2025-01-05 10:06:00", "2025-01-05 10:20:00", 9, 7),
     ], name="fhvhv_tripdata_2")
     assert stream_jobs.maintain_alerts(spark, landing, out).where(F.col("zone") == 7).isEmpty()
+
+
+def _assert_zone_files_ordered(spark, path: str, schema: str, keys: tuple[str, ...] = ()) -> None:
+    from pyspark.sql import Window
+
+    rows = spark.read.schema(schema).parquet(path).select(
+        *keys, "zone", "time_bin",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos"),
+    )
+    files = rows.groupBy(*keys, "zone").agg(F.countDistinct("file").alias("n"))
+    assert files.where(F.col("n") != 1).isEmpty()
+    order = Window.partitionBy("file").orderBy("pos")
+    out_of_order = rows.select(
+        "zone", "time_bin",
+        F.lag("zone").over(order).alias("pz"), F.lag("time_bin").over(order).alias("pt"),
+    ).where((F.col("pz") > F.col("zone")) | ((F.col("pz") == F.col("zone")) & (F.col("pt") >= F.col("time_bin"))))
+    assert out_of_order.isEmpty()
+
+
+def test_split_layout_keeps_each_zone_in_one_ordered_file(spark, data_root, tmp_path):
+    out = str(tmp_path / "layout")
+    trip_job.run_trip_job(spark, f"{data_root}/sf0.01", out, CUTOFF)
+    _assert_zone_files_ordered(spark, trip_job.splits_path(out), tables.SPLITS_SCHEMA, ("split",))
+
+
+def test_zone_series_layout(spark, data_root):
+    from zonecast.plans import features
+
+    df = features.zone_series(spark, f"{data_root}/sf0.01")
+    assert df.where(F.col("seq") == 1).count() == df.select("zone").distinct().count()
+    path = df.inputFiles()[0].rsplit("/", 1)[0]
+    _assert_zone_files_ordered(
+        spark, path, "zone BIGINT, time_bin TIMESTAMP_NTZ, seq BIGINT, der DOUBLE, target_der DOUBLE"
+    )

@@ -71,7 +71,10 @@ def _grouped_write(rows: DataFrame, path: str, keys: tuple[str, ...], groups_onl
     With ``groups_only`` only the partitions present in ``rows`` are replaced.
     """
     grouped = rows.withColumn("zone_group", zone_group(F.col("zone")))
-    laid_out = grouped.repartition("zone_group").sortWithinPartitions(
+    # Shuffle by zone, not by group: each zone's series stays in one task (and
+    # so one file per partition folder), while the zones of one group spread
+    # over many tasks, so a busy zone does not drag its whole group along.
+    laid_out = grouped.repartition("zone").sortWithinPartitions(
         *keys, "zone_group", "zone", "time_bin"
     )
     writer = laid_out.write.mode("overwrite").partitionBy(*keys, "zone_group")

@@ -211,3 +211,45 @@ def test_zone_series_layout(spark, data_root):
     _assert_zone_files_ordered(
         spark, path, "zone BIGINT, time_bin TIMESTAMP_NTZ, seq BIGINT, der DOUBLE, target_der DOUBLE"
     )
+
+
+def test_watermark_drops_records_later_than_the_allowance(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "watermarked")
+    os.makedirs(landing)
+    batches = [
+        [("2025-01-05 10:00:00", "2025-01-05 10:20:00", 1, 2),
+         ("2025-01-05 14:00:00", "2025-01-05 14:20:00", 1, 2)],
+        [("2025-01-05 13:00:00", "2025-01-05 13:20:00", 1, 2)],
+        # Arrives after the watermark (14:00 minus two hours) has passed its bin.
+        [("2025-01-05 10:05:00", "2025-01-05 10:30:00", 1, 2)],
+    ]
+    for n, rows in enumerate(batches):
+        path = write_trips(spark, landing, "yellow", rows, name=f"yellow_tripdata_{n}")
+        # Files are read oldest first; give each a clearly later time.
+        stamp = os.path.getmtime(path) + 60 * n
+        os.utime(path, (stamp, stamp))
+    cells = stream_jobs.watermarked_cells(spark, landing, out, lateness="2 hours")
+    got = {(r.time_bin.hour, r.zone): (r.demand, r.supply) for r in cells.collect()}
+    # Spark drops a record once it is older than the previous batch's
+    # watermark, so the third file's record never reaches its closed bin.
+    assert got[(10, 1)] == (1, 0) and got[(10, 2)] == (0, 1)
+    assert cells.select("time_bin", "zone").distinct().count() == cells.count()
+    assert (14, 1) not in got  # still open: the watermark has not passed it
+
+
+def test_continuous_mode_returns_a_running_query(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "continuous")
+    os.makedirs(landing)
+    write_trips(spark, landing, "yellow", [t[1:] for t in GOLDEN_TRIPS if t[0] == "yellow"],
+                name="yellow_tripdata_1")
+    query = stream_jobs.ingest_trips(spark, landing, out, interval="1 second")
+    try:
+        query.processAllAvailable()
+        write_trips(spark, landing, "fhvhv", [t[1:] for t in GOLDEN_TRIPS if t[0] == "fhvhv"],
+                    name="fhvhv_tripdata_1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert stream_jobs.read_trips(spark, out).count() == 12

@@ -3,16 +3,20 @@
 Every job keeps its progress in a checkpoint folder, so a stopped job restarts
 where it stopped.  Jobs that keep a table current do so from ``foreachBatch``
 with idempotent writes: a replayed micro-batch rewrites exactly what it wrote
-before.  ``run`` starts a job, processes everything that has landed and stops
-(Spark's available-now trigger); a deployment runs the same query with a
-processing-time trigger instead.
+before.
+
+By default a job processes everything that has landed and stops (Spark's
+available-now trigger), then returns the table it maintains.  Given an
+``interval`` such as "1 minute", it instead starts a long-running query with a
+processing-time trigger and returns the ``StreamingQuery``; the table is read
+with the same reader functions while it runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonecast.functions.surge import surge_level
 from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, utc_instant_to_ntz
@@ -29,15 +33,22 @@ TRIP_TABLE_SCHEMA = (
 )
 
 
-def run(writer: DataStreamWriter, checkpoint_dir: str, name: str | None = None) -> None:
-    """Start ``writer``, process all input that has landed, then stop."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-    if name:
-        query = query.queryName(name)
-    query.start().awaitTermination()
+def run(
+    writer: DataStreamWriter, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery | None:
+    """Start ``writer``.  Without ``interval``: process all input that has
+    landed, then stop.  With it: keep running, one micro-batch per interval,
+    and return the running query."""
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
-def ingest_trips(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def ingest_trips(
+    spark: SparkSession, data_dir: str, out_dir: str, interval: str | None = None
+) -> DataFrame | StreamingQuery:
     """Append every landed trip record, standardized and tagged with its
     family, to the trip table at ``out_dir/trips``.
 
@@ -49,14 +60,19 @@ def ingest_trips(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     writer = stream.writeStream.format("parquet").option("path", f"{out_dir}/trips").outputMode(
         "append"
     )
-    run(writer, f"{out_dir}/checkpoint")
+    query = run(writer, f"{out_dir}/checkpoint", interval)
+    return query or read_trips(spark, out_dir)
+
+
+def read_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ingested trip table (committed files only)."""
     return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(f"{out_dir}/trips")
 
 
 def maintain_cells(
     spark: SparkSession, data_dir: str, out_dir: str, features: bool = False,
-    weather: DataFrame | None = None,
-) -> CellStore:
+    weather: DataFrame | None = None, interval: str | None = None,
+) -> CellStore | StreamingQuery:
     """Merge each micro-batch of trip records into a cells table.
 
     Each micro-batch is merged as one batch of the cell store, keyed by its
@@ -79,8 +95,8 @@ def maintain_cells(
             enrich_dates(cells, touched, weather, f"{out_dir}/enriched")
 
     writer = trip_stream(spark, data_dir).writeStream.foreachBatch(merge)
-    run(writer, f"{out_dir}/checkpoint")
-    return store
+    query = run(writer, f"{out_dir}/checkpoint", interval)
+    return query or store
 
 
 def enrich_dates(cells: DataFrame, touched: DataFrame, weather: DataFrame, path: str) -> None:
@@ -123,7 +139,9 @@ ALERT_SCHEMA = (
 )
 
 
-def maintain_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def maintain_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str, interval: str | None = None
+) -> DataFrame | StreamingQuery:
     """Keep a table of cells whose DER is at least the alert level.
 
     Running counts per cell live in the streaming aggregation's state store.
@@ -149,21 +167,30 @@ def maintain_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         write_parquet(checkpoint(alerting), table)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply)
-    run(writer, f"{out_dir}/checkpoint")
+    query = run(writer, f"{out_dir}/checkpoint", interval)
+    return query or read_alerts(spark, out_dir)
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current alert table (empty before the first micro-batch)."""
+    table = f"{out_dir}/alerts"
     if not is_complete(spark, table):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(table)
 
 
 def watermarked_cells(
-    spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 hours"
-) -> DataFrame:
+    spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 hours",
+    interval: str | None = None,
+) -> DataFrame | StreamingQuery:
     """Cells that close once the event-time watermark passes the end of their
     bin; records arriving later than ``lateness`` behind the newest pickup
     time seen are dropped, which bounds the aggregation state.
 
     Each bin is written once, when it closes (append mode into a file sink),
-    with its demand, supply, ratios and surge level.  A stray pickup time far
+    with its demand, supply, ratios and surge level.  As in all Spark
+    stateful operators, a record is dropped once it is older than the
+    watermark of the previous micro-batch.  A stray pickup time far
     in the future moves the watermark with it, so sources with such records
     should be filtered first.
     """
@@ -185,7 +212,9 @@ def watermarked_cells(
     ))
     cells = cells.withColumn("surge_level", surge_level(F.col("der")))
     writer = cells.writeStream.format("parquet").option("path", f"{out_dir}/cells").outputMode("append")
-    run(writer, f"{out_dir}/checkpoint")
+    query = run(writer, f"{out_dir}/checkpoint", interval)
+    if query:
+        return query
     schema = (
         "time_bin TIMESTAMP_NTZ, zone BIGINT, demand BIGINT, supply BIGINT, "
         "supply_elasticity DOUBLE, der DOUBLE, surge_level STRING"

@@ -112,3 +112,14 @@ def test_feature_law_one_unlabelled_row_per_zone(spark, data_root):
     feats = time_series_features(cell_ops.zone_cells(union_trips(spark, f"{data_root}/sf0.01")))
     per_zone = feats.groupBy("zone").agg(F.count(F.when(F.col("target_der").isNull(), 1)).alias("n"))
     assert per_zone.where(F.col("n") != 1).isEmpty()
+
+
+def test_results_ignore_shuffle_partitioning(spark, data_root):
+    trips = union_trips(spark, f"{data_root}/sf0.001")
+    before = sorted(time_series_features(cell_ops.zone_cells(trips)).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = sorted(time_series_features(cell_ops.zone_cells(trips.repartition(5))).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after

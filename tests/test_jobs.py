@@ -93,14 +93,33 @@ def test_cells_upsert_with_late_trip_and_repeated_batch(spark, tmp_path):
     # A late file with trips for bins already stored.
     write_trips(spark, landing, "fhvhv", fhvhv[3:], name="fhvhv_tripdata_3")
     touched = upserts.merge_landed_files(spark, landing, store)
-    assert len(touched) == 1
+    assert touched is not None and touched.count() > 0
     # Nothing new: merging again changes nothing.
-    assert upserts.merge_landed_files(spark, landing, store) == []
+    assert upserts.merge_landed_files(spark, landing, store) is None
     full = zone_cells(union_trips(spark, landing))
     assert sorted(store.cells().collect()) == sorted(full.collect())
     assert store.cells().select("time_bin", "zone").distinct().count() == store.cells().count()
 
 
+def test_backlog_merged_at_once_equals_file_by_file(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    yellow = [t[1:] for t in GOLDEN_TRIPS if t[0] == "yellow"]
+    fhvhv = [t[1:] for t in GOLDEN_TRIPS if t[0] == "fhvhv"]
+    write_trips(spark, landing, "yellow", yellow, name="yellow_tripdata_1")
+    write_trips(spark, landing, "fhvhv", fhvhv, name="fhvhv_tripdata_1")
+    together = CellStore(spark, str(tmp_path / "together"))
+    upserts.merge_landed_files(spark, landing, together)
+    one_by_one = CellStore(spark, str(tmp_path / "one_by_one"))
+    from zonecast.sources.trips import landed_files, read_trip_file
+
+    for family, path in landed_files(spark, landing):
+        one_by_one.merge(read_trip_file(spark, family, path), path)
+    assert sorted(together.cells().collect()) == sorted(one_by_one.cells().collect())
+    # The file-by-file store recognises the files the backlog merge recorded.
+    assert all(together.is_merged(path) for _, path in landed_files(spark, landing))
+
+
 def test_repeated_batch_is_not_counted_twice(spark, golden_dir, tmp_path):
     store = CellStore(spark, str(tmp_path / "store"))
     trips = union_trips(spark, golden_dir)

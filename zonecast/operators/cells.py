@@ -88,17 +88,21 @@ def with_surge_level(cells: DataFrame, value: str = "der") -> DataFrame:
     return cells.withColumn("surge_level", surge_level(F.col(value)))
 
 
-def cell_counts(trips: DataFrame, supply_time: str = "pickup") -> DataFrame:
+def cell_counts(
+    trips: DataFrame, supply_time: str = "pickup", by: tuple[str, ...] = ()
+) -> DataFrame:
     """Demand and supply per (time_bin, zone) in one scan and one grouped sum.
 
     ``trips`` has the common trip schema.  ``supply_time`` picks the time that
-    bins supply: "pickup" (the default) or "dropoff".
+    bins supply: "pickup" (the default) or "dropoff".  Columns named in ``by``
+    are carried along and become extra grouping keys.
     """
     if supply_time not in ("pickup", "dropoff"):
         raise ValueError(f"supply_time must be 'pickup' or 'dropoff', not {supply_time!r}")
     supply_ts = "pickup_ts" if supply_time == "pickup" else "dropoff_ts"
     one, zero = F.lit(1), F.lit(0)
     contributions = trips.select(
+        *by,
         F.inline(F.array(
             F.struct(F.col("pickup_ts").alias("ts"), F.col("pickup_zone").alias("zone"),
                      one.alias("d"), zero.alias("s")),
@@ -107,8 +111,8 @@ def cell_counts(trips: DataFrame, supply_time: str = "pickup") -> DataFrame:
         ))
     ).where(F.col("zone").isNotNull())
     return (
-        contributions.select(bin_start("ts").alias("time_bin"), "zone", "d", "s")
-        .groupBy(*CELL_KEY)
+        contributions.select(*by, bin_start("ts").alias("time_bin"), "zone", "d", "s")
+        .groupBy(*by, *CELL_KEY)
         .agg(F.sum("d").alias("demand"), F.sum("s").alias("supply"))
     )
 

@@ -92,16 +92,28 @@ class CellStore:
         """
         if self.is_merged(name):
             return None
-        key = source_key(name)
-        delta = cell_counts(trips, self.supply_time).select(
-            "time_bin", "zone", "demand", "supply",
-            F.lit(key).alias("source"), F.col("time_bin").cast("date").alias("bin_date"),
+        return self.merge_sources(trips.withColumn("source_name", F.lit(name)), [name])
+
+    def merge_sources(self, trips: DataFrame, names: list[str]) -> DataFrame:
+        """Merge trips from several batches at once.
+
+        ``trips`` carries a ``source_name`` column naming each row's batch (for
+        example its file); ``names`` lists those batches.  Each batch's counts
+        are kept as its own delta, so merging them together or one by one
+        gives the same table, and rerunning any of them is harmless.  Returns
+        the distinct (zone, bin_date) pairs touched.
+        """
+        keyed = trips.withColumn("source", F.substring(F.sha1(F.col("source_name")), 1, 20))
+        delta = cell_counts(keyed, self.supply_time, by=("source",)).select(
+            "time_bin", "zone", "demand", "supply", "source",
+            F.col("time_bin").cast("date").alias("bin_date"),
         )
         (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source", "bin_date").parquet(self.deltas_path))
 
+        keys = [source_key(n) for n in names]
         deltas = self.spark.read.schema(DELTA_SCHEMA).parquet(self.deltas_path)
-        mine = deltas.where(F.col("source") == key)
+        mine = deltas.where(F.col("source").isin(keys))
         touched_dates = mine.select("bin_date").distinct()
         summed = (
             deltas.join(touched_dates, "bin_date", "left_semi")
@@ -114,9 +126,9 @@ class CellStore:
         (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bin_date").parquet(self.cells_path))
 
-        self.spark.createDataFrame([(key, name)], MERGED_SCHEMA).write.mode("append").parquet(
-            self.merged_path
-        )
+        self.spark.createDataFrame([(source_key(n), n) for n in names], MERGED_SCHEMA).write.mode(
+            "append"
+        ).parquet(self.merged_path)
         return mine.select("zone", "bin_date").distinct()
 
     def cells(self) -> DataFrame:

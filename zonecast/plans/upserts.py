@@ -1,14 +1,19 @@
 """Incremental jobs: merge landed trip files into a cells table and keep the
 labelled splits equal to a full rebuild, as functions of (spark, data_dir).
 
-Each landed trip file is one batch, merged in file-name order; a file already
-merged is skipped, so rerunning the job after new files land merges only the
-new ones.
+Each landed trip file is one batch with its own delta; a file already merged
+is skipped, so rerunning the job after new files land merges only the new
+ones.  ``cells_upsert`` merges a backlog of new files in one pass;
+``features_refresh_after_upsert`` merges them one at a time, in file-name
+order, refreshing the splits after each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.operators.upsert import CellStore, refresh_splits
 from zonecast.plans.cells import ZONE_IMBALANCE_CELLS_SQL, trip_job_dir
@@ -19,15 +24,23 @@ from zonecast.sources.trips import landed_files, read_trip_file
 from zonecast.storage import is_complete, job_dir
 
 
-def merge_landed_files(spark: SparkSession, data_dir: str, store: CellStore) -> list:
-    """Merge every trip file in ``data_dir`` not merged yet; returns the touched
-    zones of each merged batch."""
-    touched = []
-    for family, path in landed_files(spark, data_dir):
-        zones = store.merge(read_trip_file(spark, family, path), path)
-        if zones is not None:
-            touched.append(zones)
-    return touched
+def merge_landed_files(spark: SparkSession, data_dir: str, store: CellStore) -> DataFrame | None:
+    """Merge every trip file in ``data_dir`` not merged yet, all in one pass.
+
+    Each file keeps its own delta, keyed by its path, so a backlog of many
+    files is one Spark job rather than one per file.  Returns the touched
+    (zone, bin_date) pairs, or None when every file was merged already.
+    """
+    merged = {r.name for r in store.merged().select("name").collect()}
+    new = [(family, path) for family, path in landed_files(spark, data_dir) if path not in merged]
+    if not new:
+        return None
+    frames = [
+        read_trip_file(spark, family, path).withColumn("source_name", F.lit(path))
+        for family, path in new
+    ]
+    trips = reduce(DataFrame.unionByName, frames)
+    return store.merge_sources(trips, [path for _, path in new])
 
 
 def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,9 +45,10 @@ def test_read_splits_names_the_missing_input(spark, tmp_path):
 
 def test_trip_job_end_to_end(spark, golden_dir, tmp_path):
     out = str(tmp_path / "out")
-    counts = {r.split: r.rows for r in trip_job.run_trip_job(spark, golden_dir, out, CUTOFF).collect()}
-    assert counts == {"train": 5, "test": 2}
-    got = sorted(tables.read_splits(spark, trip_job.splits_path(out)).collect())
+    splits_dir = trip_job.run_trip_job(spark, golden_dir, out, CUTOFF)
+    report = {r.split: (r.rows, r.columns) for r in trip_job.split_report(spark, splits_dir).collect()}
+    assert report == {"train": (5, 11), "test": (2, 11)}
+    got = sorted(tables.read_splits(spark, splits_dir).collect())
     assert got == _expected_labelled(spark, golden_dir)
 
 
@@ -58,14 +60,14 @@ def test_trip_job_restart_after_stop_and_stale_output(spark, data_root, tmp_path
     folder = f"{data_root}/sf0.001"
     out = str(tmp_path / "restart")
 
-    # An earlier run over more data leaves larger splits behind.
-    bigger = str(tmp_path / "bigger")
-    os.makedirs(bigger)
-    write_trips(spark, bigger, "yellow", [t[1:] for t in GOLDEN_TRIPS if t[0] == "yellow"])
-    write_trips(spark, bigger, "fhvhv", [t[1:] for t in GOLDEN_TRIPS if t[0] == "fhvhv"])
-    trip_job.run_trip_job(spark, bigger, out, CUTOFF)
+    # An earlier run over other data leaves its splits behind.
+    other = str(tmp_path / "other")
+    os.makedirs(other)
+    write_trips(spark, other, "yellow", [t[1:] for t in GOLDEN_TRIPS if t[0] == "yellow"])
+    write_trips(spark, other, "fhvhv", [t[1:] for t in GOLDEN_TRIPS if t[0] == "fhvhv"])
+    other_splits = trip_job.run_trip_job(spark, other, out, CUTOFF)
 
-    # The new run stops right after its cells checkpoint.
+    # The new run stops right after its cells checkpoint ...
     def stop_after_cells(stage):
         if stage == "cells":
             raise Stop()
@@ -73,10 +75,22 @@ def test_trip_job_restart_after_stop_and_stale_output(spark, data_root, tmp_path
     with pytest.raises(Stop):
         trip_job.run_trip_job(spark, folder, out, CUTOFF, on_stage=stop_after_cells)
 
+    # ... and a half-finished split write left a stray part file in its folder.
+    target = trip_job.splits_path(out, trip_job.run_key(spark, folder, CUTOFF))
+    stray_dir = os.path.join(target, "split=train", "zone_group=1")
+    os.makedirs(stray_dir)
+    source_dir = next(
+        os.path.join(root, name) for root, _, names in os.walk(other_splits)
+        for name in names if name.endswith(".parquet")
+    )
+    shutil.copy(source_dir, os.path.join(stray_dir, "part-stale.parquet"))
+    with pytest.raises(tables.MissingDatasetError):
+        tables.read_splits(spark, target)
+
     stages = []
-    trip_job.run_trip_job(spark, folder, out, CUTOFF, on_stage=stages.append)
+    splits_dir = trip_job.run_trip_job(spark, folder, out, CUTOFF, on_stage=stages.append)
     assert stages == ["cells", "splits"]
-    got = sorted(tables.read_splits(spark, trip_job.splits_path(out)).collect())
+    got = sorted(tables.read_splits(spark, splits_dir).collect())
     assert got == _expected_labelled(spark, folder)
 
 
@@ -216,9 +230,8 @@ def _assert_zone_files_ordered(spark, path: str, schema: str, keys: tuple[str, .
 
 
 def test_split_layout_keeps_each_zone_in_one_ordered_file(spark, data_root, tmp_path):
-    out = str(tmp_path / "layout")
-    trip_job.run_trip_job(spark, f"{data_root}/sf0.01", out, CUTOFF)
-    _assert_zone_files_ordered(spark, trip_job.splits_path(out), tables.SPLITS_SCHEMA, ("split",))
+    splits_dir = trip_job.run_trip_job(spark, f"{data_root}/sf0.01", str(tmp_path / "layout"), CUTOFF)
+    _assert_zone_files_ordered(spark, splits_dir, tables.SPLITS_SCHEMA, ("split",))
 
 
 def test_zone_series_layout(spark, data_root):

@@ -79,9 +79,8 @@ def trips_to_labelled_splits(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The whole trip job; returns the rows read back from the written splits."""
-    out = trip_job_dir(spark, data_dir)
-    trip_job.run_trip_job(spark, data_dir, out, cutoff)
-    return tables.read_splits(spark, trip_job.splits_path(out))
+    splits_dir = trip_job.run_trip_job(spark, data_dir, trip_job_dir(spark, data_dir), cutoff)
+    return tables.read_splits(spark, splits_dir)
 
 
 def write_splits(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -105,16 +104,14 @@ def trips_job_restart(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_
     A finished cells checkpoint of the same inputs is reused; the splits are
     rewritten, replacing anything a stopped or earlier run left.
     """
-    out = trip_job_dir(spark, data_dir)
-    trip_job.run_trip_job(spark, data_dir, out, cutoff)
-    return tables.read_splits(spark, trip_job.splits_path(out))
+    splits_dir = trip_job.run_trip_job(spark, data_dir, trip_job_dir(spark, data_dir), cutoff)
+    return tables.read_splits(spark, splits_dir)
 
 
 def split_summary(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Rows and data columns of each written split."""
-    labelled = read_splits(spark, data_dir, cutoff)
-    columns = len([c for c in labelled.columns if c != "split"])
-    return split_ops.split_counts(labelled).withColumn("columns", F.lit(columns).cast("int"))
+    splits_dir = trip_job.ensure_trip_job(spark, data_dir, trip_job_dir(spark, data_dir), cutoff)
+    return trip_job.split_report(spark, splits_dir)
 
 
 def zone_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ Stages, each restartable:
    from a finished checkpoint and a different input never reuses it.
 3. From the written cells: per-zone features over all cells, the date split,
    and the dropping of unlabelled rows.
-4. Write train and test in one job, replacing earlier output; readers check
+4. Write train and test in one job into a folder keyed by the inputs and
+   parameters, replacing what an earlier attempt left there; readers check
    Spark's commit marker, so they never use half-written splits.
 
 A stop at any point leaves either finished datasets or datasets without a
@@ -24,6 +25,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.operators.cells import zone_cells
 from zonecast.operators.features import time_series_features
@@ -69,6 +71,24 @@ def checkpoint_cells(
     return read_cells(spark, path)
 
 
+def run_key(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, supply_time: str = "pickup"
+) -> str:
+    """Identity of one run: its trip inputs and parameters."""
+    key = f"{input_key(spark, data_dir)}|{cutoff}|{supply_time}"
+    return hashlib.sha1(key.encode()).hexdigest()[:16]
+
+
+def splits_path(out_dir: str, key: str) -> str:
+    """Folder of the splits written by the run with ``key``.
+
+    Keying the folder by the run's inputs and parameters means readers of one
+    run never pick up files of a run over other inputs, and a rerun of the
+    same run replaces exactly its own folder.
+    """
+    return f"{out_dir.rstrip('/')}/splits/{key}"
+
+
 def run_trip_job(
     spark: SparkSession,
     data_dir: str,
@@ -76,51 +96,28 @@ def run_trip_job(
     cutoff: str = DEFAULT_CUTOFF,
     supply_time: str = "pickup",
     on_stage: Callable[[str], None] | None = None,
-) -> DataFrame:
-    """Run the whole trip job; returns the per-split row counts of the written splits.
+) -> str:
+    """Run the whole trip job; returns the folder of the written splits.
 
     ``on_stage`` is called with "cells" and "splits" as each stage finishes,
-    for progress reporting.
+    for progress reporting; ``split_report`` gives the per-split shapes.
     """
     union_trips(spark, data_dir)  # fail early and clearly when no family has files
-    run_key = f"{input_key(spark, data_dir)}|{cutoff}|{supply_time}"
     cells = checkpoint_cells(spark, data_dir, out_dir, supply_time)
     if on_stage:
         on_stage("cells")
-    splits_dir = splits_path(out_dir)
-    _write_manifest(spark, out_dir, "writing")
+    splits_dir = splits_path(out_dir, run_key(spark, data_dir, cutoff, supply_time))
     write_splits(labelled_rows(cells, cutoff), splits_dir)
-    _write_manifest(spark, out_dir, run_key)
     if on_stage:
         on_stage("splits")
-    return split_counts(read_splits(spark, splits_dir))
-
-
-def splits_path(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/splits"
-
-
-def _manifest_path(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/splits_manifest"
-
-
-def _write_manifest(spark: SparkSession, out_dir: str, run_key: str) -> None:
-    """Record which inputs and parameters the written splits belong to.
-
-    It is set to "writing" before the splits are rewritten, so a stopped run
-    never leaves a manifest that vouches for half-replaced splits.
-    """
-    spark.createDataFrame([(run_key,)], "run_key STRING").coalesce(1).write.mode(
-        "overwrite"
-    ).json(_manifest_path(out_dir))
+    return splits_dir
 
 
-def _manifest(spark: SparkSession, out_dir: str) -> str | None:
-    path = _manifest_path(out_dir)
-    if not is_complete(spark, path):
-        return None
-    row = spark.read.schema("run_key STRING").json(path).first()
-    return row.run_key if row else None
+def split_report(spark: SparkSession, splits_dir: str) -> DataFrame:
+    """Rows and data columns (excluding split) of each written split."""
+    labelled = read_splits(spark, splits_dir)
+    columns = len([c for c in labelled.columns if c != "split"])
+    return split_counts(labelled).withColumn("columns", F.lit(columns).cast("int"))
 
 
 def ensure_trip_job(
@@ -131,9 +128,7 @@ def ensure_trip_job(
     supply_time: str = "pickup",
 ) -> str:
     """Folder of finished splits for these inputs, running the job only when needed."""
-    run_key = f"{input_key(spark, data_dir)}|{cutoff}|{supply_time}"
-    splits_dir = splits_path(out_dir)
-    done = _manifest(spark, out_dir) == run_key and is_complete(spark, splits_dir)
-    if not done:
-        run_trip_job(spark, data_dir, out_dir, cutoff, supply_time)
-    return splits_dir
+    splits_dir = splits_path(out_dir, run_key(spark, data_dir, cutoff, supply_time))
+    if is_complete(spark, splits_dir):
+        return splits_dir
+    return run_trip_job(spark, data_dir, out_dir, cutoff, supply_time)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.surge import surge_level
-from zonecast.functions.time import ntz
+from zonecast.functions.time import add_bins, hour_of, ntz
+from zonecast.operators.features import zone_order
 from zonecast.settings import DEFAULT_SPAN, SURGE_LEVELS, UNKNOWN_ZONES
 
 QUALITY_COLUMNS = (
@@ -135,8 +136,6 @@ def zone_hour_profile(cells: DataFrame, surge_from: float = 1.2) -> DataFrame:
     """Per zone and hour of day: cells, mean DER and the share of cells at or
     above ``surge_from`` (Moderate Surge and up), to show when each zone is
     usually short of drivers.  One grouped pass with partial aggregation."""
-    from zonecast.functions.time import hour_of
-
     return cells.groupBy("zone", hour_of(F.col("time_bin")).alias("hour")).agg(
         F.count(F.lit(1)).alias("cells"),
         F.avg("der").alias("mean_der"),
@@ -154,9 +153,6 @@ def surge_episodes(cells: DataFrame, threshold: float = 1.5) -> DataFrame:
     starts one.  Episodes are numbered with a running sum over each zone's
     series (one window, partitioned by zone) and then aggregated.
     """
-    from zonecast.functions.time import add_bins
-    from zonecast.operators.features import zone_order
-
     order = zone_order()
     is_surge = F.col("der") >= F.lit(threshold)
     marked = cells.select(

@@ -22,7 +22,12 @@ from zonecast.operators.cells import zone_cells
 from zonecast.operators.features import time_series_features
 from zonecast.plans.cells import trip_job_dir
 from zonecast.plans.features import latest_per_zone
-from zonecast.plans.weather import complete_rows, model_input_table, weather_to_quarter_hours
+from zonecast.plans.weather import (
+    complete_rows,
+    model_input_table,
+    weather_to_quarter_hours,
+    with_weather,
+)
 from zonecast.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, FACTOR_NAMES, LABEL, MODEL_FEATURES
 from zonecast.sources.scenarios import scan_scenarios
 from zonecast.sources.trips import union_trips
@@ -168,7 +173,7 @@ def walk_forward_evaluation(
     are independent, so they are fitted concurrently from driver threads and
     Spark interleaves their jobs on the cluster.
     """
-    rows = complete_rows(_all_labelled_with_weather(spark, data_dir))
+    rows = complete_rows(with_weather(spark, data_dir, DEFAULT_CUTOFF))
     bounds = list(zip(cutoffs, list(cutoffs[1:]) + [end]))
 
     def fold(k: int) -> tuple:
@@ -200,8 +205,3 @@ def walk_forward_evaluation(
         "train_rows", "test_rows", "model_mae", "baseline_mae",
     )
 
-
-def _all_labelled_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    from zonecast.plans.weather import with_weather
-
-    return with_weather(spark, data_dir, DEFAULT_CUTOFF)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.time import hour_cos, hour_of, hour_sin
 from zonecast.operators import weather as wx
-from zonecast.plans.features import read_splits
+from zonecast.plans.features import labelled_sql, read_splits
 from zonecast.settings import CITY_TIME_ZONE, DEFAULT_CUTOFF, LABEL, MODEL_FEATURES
 from zonecast.sources.weather import scan_payloads
 
@@ -229,8 +229,6 @@ WHERE rn = 1"""
 def model_rows_sql(cutoff: str = DEFAULT_CUTOFF) -> str:
     """CTE chain ending in ``enriched`` (labelled rows with weather and hour features)
     and ``model_input`` (the complete rows)."""
-    from zonecast.plans.features import labelled_sql
-
     return labelled_sql(cutoff) + "," + series_sql() + """,
 enriched AS (
     SELECT l.*, s.temp, s.precip, CAST(hour(l.time_bin) AS INTEGER) AS hour,

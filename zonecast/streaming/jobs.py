@@ -23,7 +23,7 @@ from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, utc_instant_to
 from zonecast.operators.cells import cell_counts, with_ratios
 from zonecast.operators.upsert import CellStore, refresh_features
 from zonecast.settings import ALERT_DER
-from zonecast.sources.tables import LABELLED_SCHEMA
+from zonecast.sources.tables import LABELLED_COLUMNS, LABELLED_SCHEMA
 from zonecast.storage import checkpoint, is_complete, write_parquet
 from zonecast.streaming.sources import trip_stream
 
@@ -119,8 +119,6 @@ def enrich_dates(cells: DataFrame, touched: DataFrame, weather: DataFrame, path:
 
 
 def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    from zonecast.sources.tables import LABELLED_COLUMNS
-
     return spark.read.schema(LABELLED_SCHEMA).parquet(f"{out_dir}/features").select(
         *LABELLED_COLUMNS
     )

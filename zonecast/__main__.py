@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/zonecast \\
-        -m zonecast zone_imbalance_cells hdfs:///trips/2025q1 --out hdfs:///reports/cells
+    spark-submit --py-files zonecast.zip --conf spark.checkpoint.dir=hdfs:///shared/zonecast \\
+        zonecast/__main__.py zone_imbalance_cells hdfs:///trips/2025q1 --out hdfs:///reports/cells
 
 or ``python -m zonecast JOB DATA_DIR [--out PATH] [--show N]``.  With ``--out``
 the result is written as Parquet (replacing earlier output); otherwise the

@@ -123,3 +123,14 @@ def test_results_ignore_shuffle_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_features_use_one_window_operator(spark, data_root):
+    df = time_series_features(cell_ops.zone_cells(union_trips(spark, f"{data_root}/sf0.01")))
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    plan = buffer.getvalue()
+    assert plan.count("Window [") == 1
+    # One shuffle for the cell sums, one to gather each zone's cells.
+    assert plan.count("Exchange hashpartitioning") == 2

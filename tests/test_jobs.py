@@ -48,8 +48,14 @@ def test_trip_job_end_to_end(spark, golden_dir, tmp_path):
     splits_dir = trip_job.run_trip_job(spark, golden_dir, out, CUTOFF)
     report = {r.split: (r.rows, r.columns) for r in trip_job.split_report(spark, splits_dir).collect()}
     assert report == {"train": (5, 11), "test": (2, 11)}
-    got = sorted(tables.read_splits(spark, splits_dir).collect())
+    back = tables.read_splits(spark, splits_dir)
+    got = sorted(back.collect())
     assert got == _expected_labelled(spark, golden_dir)
+    # The splits are disjoint and split exactly at the cutoff.
+    assert back.select("zone", "time_bin").distinct().count() == back.count()
+    edge = F.lit(CUTOFF).cast("timestamp_ntz")
+    assert back.where((F.col("split") == "train") & (F.col("time_bin") >= edge)).isEmpty()
+    assert back.where((F.col("split") == "test") & (F.col("time_bin") < edge)).isEmpty()
 
 
 class Stop(Exception):

@@ -22,6 +22,7 @@ uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ from zonecast.storage import is_complete
 
 SPLIT_DATA_COLUMNS = 11
 
+log = logging.getLogger(__name__)
+
 
 def labelled_rows(cells: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Cells to labelled feature rows with their split (features before the split)."""
@@ -100,7 +103,8 @@ def run_trip_job(
     """Run the whole trip job; returns the folder of the written splits.
 
     ``on_stage`` is called with "cells" and "splits" as each stage finishes,
-    for progress reporting; ``split_report`` gives the per-split shapes.
+    for progress reporting.  The rows and columns of each split are logged at
+    INFO level (``split_report`` returns them as a table).
     """
     union_trips(spark, data_dir)  # fail early and clearly when no family has files
     cells = checkpoint_cells(spark, data_dir, out_dir, supply_time)
@@ -110,6 +114,9 @@ def run_trip_job(
     write_splits(labelled_rows(cells, cutoff), splits_dir)
     if on_stage:
         on_stage("splits")
+    if log.isEnabledFor(logging.INFO):
+        for row in split_report(spark, splits_dir).collect():
+            log.info("%s split: %d rows, %d columns (%s)", row.split, row.rows, row.columns, splits_dir)
     return splits_dir
 
 

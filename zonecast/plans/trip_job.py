@@ -36,8 +36,6 @@ from zonecast.sources.tables import read_cells, read_splits, write_cells, write_
 from zonecast.sources.trips import present_families, union_trips
 from zonecast.storage import is_complete
 
-SPLIT_DATA_COLUMNS = 11
-
 log = logging.getLogger(__name__)
 
 

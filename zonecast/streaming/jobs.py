@@ -75,16 +75,20 @@ def maintain_cells(
 ) -> CellStore | StreamingQuery:
     """Merge each micro-batch of trip records into a cells table.
 
-    Each micro-batch is merged as one batch of the cell store, keyed by its
-    batch id, so a replayed micro-batch is recognised.  Optionally the
+    Each micro-batch is merged as one batch of the cell store, named by the
+    stream's id and the batch id, so a replayed micro-batch is recognised.  Optionally the
     per-zone feature rows of the touched zones (``out_dir/features``) and the
     weather-enriched cells of the touched dates (``out_dir/enriched``) are
     rewritten after each merge.
     """
     store = CellStore(spark, f"{out_dir}/store")
+    checkpoint_dir = f"{out_dir}/checkpoint"
+    stream_id: list[str] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = store.merge(batch, f"micro-batch {batch_id}")
+        if not stream_id:
+            stream_id.append(query_id(spark, checkpoint_dir))
+        touched = store.merge(batch, f"stream {stream_id[0]} micro-batch {batch_id}")
         if touched is None:
             return
         cells = store.cells()
@@ -95,10 +99,20 @@ def maintain_cells(
             enrich_dates(cells, touched, weather, f"{out_dir}/enriched")
 
     writer = trip_stream(spark, data_dir).writeStream.foreachBatch(merge)
-    query = run(writer, f"{out_dir}/checkpoint", interval)
+    query = run(writer, checkpoint_dir, interval)
     return query or store
 
 
+def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id Spark keeps for a streaming query in its checkpoint folder.
+
+    It stays the same across restarts from that checkpoint and changes when
+    the checkpoint is new, so (id, batch id) names a micro-batch for good.
+    """
+    row = spark.read.schema("id STRING").json(f"{checkpoint_dir}/metadata").first()
+    return row.id
+
+
 def enrich_dates(cells: DataFrame, touched: DataFrame, weather: DataFrame, path: str) -> None:
     """Rewrite the weather-enriched cells of the dates a batch touched.
 

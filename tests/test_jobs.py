@@ -291,3 +291,30 @@ def test_continuous_mode_returns_a_running_query(spark, tmp_path):
     finally:
         query.stop()
     assert stream_jobs.read_trips(spark, out).count() == 12
+
+
+def test_stream_cells_exactly_once_after_crash_between_merge_and_commit(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "crash")
+    os.makedirs(landing)
+    write_trips(spark, landing, "yellow", [t[1:] for t in GOLDEN_TRIPS if t[0] == "yellow"],
+                name="yellow_tripdata_1")
+    write_trips(spark, landing, "fhvhv", [t[1:] for t in GOLDEN_TRIPS if t[0] == "fhvhv"],
+                name="fhvhv_tripdata_1")
+    original = CellStore.merge
+    calls = []
+
+    def merge_then_crash(self, trips, name):
+        touched = original(self, trips, name)
+        if not calls:
+            calls.append(name)
+            raise RuntimeError("stopped after merging, before the batch was committed")
+        return touched
+
+    monkeypatch.setattr(CellStore, "merge", merge_then_crash)
+    with pytest.raises(Exception):
+        stream_jobs.maintain_cells(spark, landing, out)
+    monkeypatch.setattr(CellStore, "merge", original)
+    store = stream_jobs.maintain_cells(spark, landing, out)
+    full = zone_cells(union_trips(spark, landing))
+    assert sorted(store.cells().collect()) == sorted(full.collect())

@@ -97,3 +97,20 @@ def test_local_time_keeps_earlier_utc_in_repeated_hour(spark):
     )
     got = wx.to_local_time(series, "America/New_York").collect()
     assert [(r.time_bin, r.temp) for r in got] == [(datetime(2025, 11, 2, 1, 30), 1.0)]
+
+
+def test_json_payloads_give_the_same_series(spark, data_root, tmp_path):
+    import os
+    import shutil
+
+    from zonecast.sources.weather import scan_payloads
+
+    folder = str(tmp_path / "json")
+    os.makedirs(folder)
+    staged = str(tmp_path / "staged")
+    scan_payloads(spark, f"{data_root}/sf0.001").coalesce(1).write.json(staged)
+    part = next(f for f in os.listdir(staged) if f.endswith(".json"))
+    shutil.copy(os.path.join(staged, part), os.path.join(folder, "weather_payloads_2025.json"))
+    from_json = wx.weather_series(scan_payloads(spark, folder, fmt="json"))
+    from_parquet = wx.weather_series(scan_payloads(spark, f"{data_root}/sf0.001"))
+    assert sorted(from_json.collect()) == sorted(from_parquet.collect())

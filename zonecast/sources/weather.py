@@ -17,10 +17,19 @@ PAYLOAD_SCHEMA = (
 )
 
 
-def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All saved responses in ``data_dir``, repeats included."""
-    return (
-        spark.read.schema(PAYLOAD_SCHEMA)
-        .option("pathGlobFilter", PAYLOAD_PATTERN)
-        .parquet(data_dir)
-    )
+JSON_PATTERN = "weather_payloads*.json"
+
+
+def scan_payloads(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """All saved responses in ``data_dir``, repeats included.
+
+    ``fmt`` is "parquet" for ``weather_payloads*.parquet`` files or "json" for
+    responses saved one per line in ``weather_payloads*.json`` files, with the
+    same field names.
+    """
+    reader = spark.read.schema(PAYLOAD_SCHEMA)
+    if fmt == "parquet":
+        return reader.option("pathGlobFilter", PAYLOAD_PATTERN).parquet(data_dir)
+    if fmt == "json":
+        return reader.option("pathGlobFilter", JSON_PATTERN).json(data_dir)
+    raise ValueError(f"fmt must be 'parquet' or 'json', not {fmt!r}")

@@ -8,6 +8,7 @@ Spark driver.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ WALK_FORWARD_CUTOFFS = ("2025-02-01 00:00:00", "2025-02-15 00:00:00", "2025-03-0
                         "2025-03-15 00:00:00")
 WALK_FORWARD_END = "2025-04-01 00:00:00"
 
+log = logging.getLogger(__name__)
+
 
 def model_path(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> str:
     """Where the surge model for these inputs and this cutoff is saved."""
@@ -113,12 +116,16 @@ def train_evaluate_surge_model(
     train, save the model, predict test and report the split shapes and test MAE."""
     model, count, rows = _train_and_save(spark, data_dir, cutoff)
     test = model_ops.predict(model, rows.where(F.col("split") == "test"))
-    metrics = model_ops.mean_absolute_error(test)
-    return metrics.select(
+    metrics = model_ops.mean_absolute_error(test).select(
         F.lit(count).cast("bigint").alias("train_rows"),
         F.col("rows").cast("bigint").alias("test_rows"),
         "mae",
     )
+    if log.isEnabledFor(logging.INFO):
+        row = metrics.first()
+        log.info("surge model: %d train rows, %d test rows, test MAE %s",
+                 row.train_rows, row.test_rows, row.mae)
+    return metrics
 
 
 def _candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

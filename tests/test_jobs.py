@@ -318,3 +318,21 @@ def test_stream_cells_exactly_once_after_crash_between_merge_and_commit(spark, t
     store = stream_jobs.maintain_cells(spark, landing, out)
     full = zone_cells(union_trips(spark, landing))
     assert sorted(store.cells().collect()) == sorted(full.collect())
+
+
+def test_replayed_batch_brings_derived_tables_up_to_date(spark, tmp_path, monkeypatch):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "cells")
+    os.makedirs(landing)
+    write_trips(spark, landing, "yellow", [
+        (f"2025-01-05 10:{m:02d}:00", "2025-01-05 11:10:00", 7, 7) for m in (1, 16, 31, 46)
+    ], name="yellow_tripdata_1")
+
+    def stop(*_):
+        raise RuntimeError("stopped between the merge and the features")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream_jobs, "refresh_features", stop)
+        with pytest.raises(Exception, match="stopped between"):
+            stream_jobs.maintain_cells(spark, landing, out, features=True)
+    store = stream_jobs.maintain_cells(spark, landing, out, features=True)
+    assert stream_jobs.read_features(spark, out).count() == store.cells().count() == 4

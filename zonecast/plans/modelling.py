@@ -8,7 +8,6 @@ Spark driver.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from zonecast.operators.cells import zone_cells
 from zonecast.operators.features import time_series_features
 from zonecast.plans.cells import trip_job_dir
 from zonecast.plans.features import latest_per_zone
+from zonecast.plans.trip_job import input_key
 from zonecast.plans.weather import (
     complete_rows,
     model_input_table,
@@ -30,9 +30,11 @@ from zonecast.plans.weather import (
     with_weather,
 )
 from zonecast.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, FACTOR_NAMES, LABEL, MODEL_FEATURES
+from zonecast.sources.files import files_digest
 from zonecast.sources.scenarios import scan_scenarios
 from zonecast.sources.trips import union_trips
-from zonecast.storage import job_dir
+from zonecast.sources.weather import PAYLOAD_PATTERN
+from zonecast.storage import checkpoint, job_dir
 
 # Successive cutoffs of the walk-forward evaluation, and the end of the last
 # test period.  Each fold trains on bins before its cutoff and tests on the
@@ -41,12 +43,12 @@ WALK_FORWARD_CUTOFFS = ("2025-02-01 00:00:00", "2025-02-15 00:00:00", "2025-03-0
                         "2025-03-15 00:00:00")
 WALK_FORWARD_END = "2025-04-01 00:00:00"
 
-log = logging.getLogger(__name__)
 
 
 def model_path(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> str:
     """Where the surge model for these inputs and this cutoff is saved."""
-    return job_dir(spark, "surge_model", trip_job_dir(spark, data_dir), cutoff)
+    inputs = input_key(spark, data_dir), files_digest(spark, data_dir, PAYLOAD_PATTERN)
+    return job_dir(spark, "surge_model", trip_job_dir(spark, data_dir), cutoff, *inputs)
 
 
 def _train_and_save(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[object, int, DataFrame]:
@@ -121,10 +123,9 @@ def train_evaluate_surge_model(
         F.col("rows").cast("bigint").alias("test_rows"),
         "mae",
     )
-    if log.isEnabledFor(logging.INFO):
-        row = metrics.first()
-        log.info("surge model: %d train rows, %d test rows, test MAE %s",
-                 row.train_rows, row.test_rows, row.mae)
+    metrics = checkpoint(metrics)
+    row = metrics.first()
+    print(f"surge model: {row.train_rows} train rows, {row.test_rows} test rows, test MAE {row.mae}")
     return metrics
 
 

@@ -10,7 +10,7 @@ Stages, each restartable:
    from a finished checkpoint and a different input never reuses it.
 3. From the written cells: per-zone features over all cells, the date split,
    and the dropping of unlabelled rows.
-4. Write train and test in one job into a folder keyed by the inputs and
+4. Write train and test, each complete even without rows, into a folder keyed by the inputs and
    parameters, replacing what an earlier attempt left there; readers check
    Spark's commit marker, so they never use half-written splits.
 
@@ -22,7 +22,6 @@ uninterrupted run.
 from __future__ import annotations
 
 import hashlib
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +31,11 @@ from zonecast.operators.cells import zone_cells
 from zonecast.operators.features import time_series_features
 from zonecast.operators.splits import drop_unlabeled, split_by_time, split_counts
 from zonecast.settings import DEFAULT_CUTOFF
-from zonecast.sources.tables import read_cells, read_splits, write_cells, write_splits
-from zonecast.sources.trips import present_families, union_trips
+from zonecast.sources.files import files_digest
+from zonecast.sources.tables import read_cells, read_splits, splits_complete, write_cells, write_splits
+from zonecast.sources.trips import FAMILIES, union_trips
 from zonecast.storage import is_complete
 
-log = logging.getLogger(__name__)
-
 
 def labelled_rows(cells: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Cells to labelled feature rows with their split (features before the split)."""
@@ -45,9 +43,9 @@ def labelled_rows(cells: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
 
 
 def input_key(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the trip inputs: the sorted list of trip files present."""
-    files = sorted(f for _, df in present_families(spark, data_dir) for f in df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """Identity of the trip inputs: it changes when a trip file comes, goes or is replaced."""
+    digest = files_digest(spark, data_dir, *(pattern for pattern, _, _ in FAMILIES.values()))
+    return hashlib.sha1(digest.encode()).hexdigest()[:16]
 
 
 def cells_checkpoint_path(
@@ -101,8 +99,8 @@ def run_trip_job(
     """Run the whole trip job; returns the folder of the written splits.
 
     ``on_stage`` is called with "cells" and "splits" as each stage finishes,
-    for progress reporting.  The rows and columns of each split are logged at
-    INFO level (``split_report`` returns them as a table).
+    for progress reporting.  The rows and columns of each split are printed
+    (``split_report`` returns them as a table).
     """
     union_trips(spark, data_dir)  # fail early and clearly when no family has files
     cells = checkpoint_cells(spark, data_dir, out_dir, supply_time)
@@ -112,9 +110,8 @@ def run_trip_job(
     write_splits(labelled_rows(cells, cutoff), splits_dir)
     if on_stage:
         on_stage("splits")
-    if log.isEnabledFor(logging.INFO):
-        for row in split_report(spark, splits_dir).collect():
-            log.info("%s split: %d rows, %d columns (%s)", row.split, row.rows, row.columns, splits_dir)
+    for row in split_report(spark, splits_dir).collect():
+        print(f"{row.split} split: {row.rows} rows, {row.columns} columns ({splits_dir})")
     return splits_dir
 
 
@@ -134,6 +131,6 @@ def ensure_trip_job(
 ) -> str:
     """Folder of finished splits for these inputs, running the job only when needed."""
     splits_dir = splits_path(out_dir, run_key(spark, data_dir, cutoff, supply_time))
-    if is_complete(spark, splits_dir):
+    if splits_complete(spark, splits_dir):
         return splits_dir
     return run_trip_job(spark, data_dir, out_dir, cutoff, supply_time)

@@ -87,9 +87,9 @@ def features_refresh_after_upsert(
         state = _read_state(spark, root)
         zones = store.merge(read_trip_file(spark, family, path), path)
         merged = store.merged().count()
-        if zones is None and state == str(merged) and is_complete(spark, splits_dir):
+        if zones is None and state == str(merged) and tables.splits_complete(spark, splits_dir):
             continue
-        full = zones is None or state != str(merged - 1) or not is_complete(spark, splits_dir)
+        full = zones is None or state != str(merged - 1) or not tables.splits_complete(spark, splits_dir)
         _write_state(spark, root, "refreshing")
         refresh_splits(store.cells(), splits_dir, None if full else zones, cutoff)
         _write_state(spark, root, str(merged))

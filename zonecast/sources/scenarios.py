@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.sources.files import read_tables
+
 SCENARIO_PATTERN = "scenarios*.parquet"
 
 INPUT_FIELDS = (
@@ -21,8 +23,4 @@ SCENARIO_SCHEMA = "scenario_id BIGINT, label STRING, submitted_at TIMESTAMP_NTZ,
 
 def scan_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """All submitted scenarios in ``data_dir``."""
-    return (
-        spark.read.schema(SCENARIO_SCHEMA)
-        .option("pathGlobFilter", SCENARIO_PATTERN)
-        .parquet(data_dir)
-    )
+    return read_tables(spark, data_dir, SCENARIO_PATTERN, SCENARIO_SCHEMA)

@@ -1,13 +1,12 @@
 """Tables the jobs write and read back: the cells checkpoint and the two splits.
 
-The train and test splits are written together in one job, as the ``split=train``
-and ``split=test`` partitions of one folder, so they are committed together: a
-reader never sees train from one run and test from another.  Within a split,
+The train and test splits are datasets of their own, ``split=train`` and
+``split=test``, in one folder for each run.  Within a split,
 rows are partitioned into a fixed number of zone groups (zone modulo
 ``ZONE_GROUPS``) and sorted by zone and time, so each zone's series sits in one
 file per split and a refresh rewrites only the groups of the zones it touched.
 The group count is fixed, so the number of folders does not grow with the
-data.  Readers accept the splits only when Spark's commit marker shows the
+data.  Readers accept a split only when Spark's commit marker shows that its
 write finished; a split without rows reads as empty.
 """
 
@@ -36,8 +35,6 @@ LABELLED_SCHEMA = (
     "demand_velocity BIGINT, demand_velocity_lag_1 BIGINT, zone BIGINT, zone_group INT"
 )
 
-SPLITS_SCHEMA = LABELLED_SCHEMA + ", split STRING"
-
 ZONE_GROUPS = 16
 
 
@@ -64,8 +61,8 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELLS_SCHEMA).parquet(path)
 
 
-def _grouped_write(rows: DataFrame, path: str, keys: tuple[str, ...], groups_only: bool) -> None:
-    """Write ``rows`` partitioned by ``keys`` and zone group, sorted by zone and time.
+def _grouped_write(rows: DataFrame, path: str, groups_only: bool) -> None:
+    """Write ``rows`` partitioned by zone group, sorted by zone and time.
 
     The sort starts with the partition columns, so Spark's writer keeps it.
     With ``groups_only`` only the partitions present in ``rows`` are replaced.
@@ -75,9 +72,9 @@ def _grouped_write(rows: DataFrame, path: str, keys: tuple[str, ...], groups_onl
     # so one file per partition folder), while the zones of one group spread
     # over many tasks, so a busy zone does not drag its whole group along.
     laid_out = grouped.repartition("zone").sortWithinPartitions(
-        *keys, "zone_group", "zone", "time_bin"
+        "zone_group", "zone", "time_bin"
     )
-    writer = laid_out.write.mode("overwrite").partitionBy(*keys, "zone_group")
+    writer = laid_out.write.mode("overwrite").partitionBy("zone_group")
     if groups_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -90,30 +87,41 @@ def write_split(rows: DataFrame, path: str, zones_only: bool = False) -> None:
     other groups keep their files, so ``rows`` must hold every row of each
     group it touches.
     """
-    _grouped_write(rows.select(*LABELLED_COLUMNS), path, (), zones_only)
+    _grouped_write(rows.select(*LABELLED_COLUMNS), path, zones_only)
 
 
 def write_splits(labelled: DataFrame, splits_dir: str, groups_only: bool = False) -> None:
-    """Write the train and test rows of ``labelled`` in one job.
+    """Write the train and test rows of ``labelled``, each as a dataset of its own.
 
-    Earlier output is replaced, so a smaller rerun leaves no stale rows.  With
-    ``groups_only`` only the (split, zone group) partitions present in
-    ``labelled`` are replaced.
+    Earlier output is replaced, so a smaller rerun leaves no stale rows, and a
+    split without rows is written empty.  With ``groups_only`` only the zone
+    groups present in ``labelled`` are replaced.
     """
-    _grouped_write(labelled.select("split", *LABELLED_COLUMNS), splits_dir, ("split",), groups_only)
+    for split in SPLITS:
+        write_split(labelled.where(F.col("split") == split), split_path(splits_dir, split), groups_only)
+
+
+def split_path(splits_dir: str, split: str) -> str:
+    return f"{splits_dir.rstrip('/')}/split={split}"
+
+
+def splits_complete(spark: SparkSession, splits_dir: str) -> bool:
+    """True when both splits were written to the end."""
+    return all(is_complete(spark, split_path(splits_dir, split)) for split in SPLITS)
 
 
 def read_split(spark: SparkSession, splits_dir: str, split: str) -> DataFrame:
-    """One split's rows; a committed write without rows for it reads as empty."""
+    """One split's rows; a finished write without rows reads as empty."""
     if split not in SPLITS:
         raise ValueError(f"split must be one of {SPLITS}, not {split!r}")
-    if not is_complete(spark, splits_dir):
+    path = split_path(splits_dir, split)
+    if not is_complete(spark, path):
         raise MissingDatasetError(
             f"{split} dataset not found under {splits_dir} (or its write did not finish); "
             f"run {TRIP_JOB} first"
         )
-    table = spark.read.schema(SPLITS_SCHEMA).parquet(splits_dir)
-    return table.where(F.col("split") == split).select("split", *LABELLED_COLUMNS)
+    rows = spark.read.schema(LABELLED_SCHEMA).parquet(path)
+    return rows.select(F.lit(split).alias("split"), *LABELLED_COLUMNS)
 
 
 def read_splits(spark: SparkSession, splits_dir: str) -> DataFrame:

@@ -15,10 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.sources.files import read_tables
+
 YELLOW = "yellow"
 FHVHV = "fhvhv"
 
-# File-name pattern, schema and (pickup, dropoff) time columns of each family.
+# Table-name pattern, schema and (pickup, dropoff) time columns of each family.
 FAMILIES = {
     YELLOW: (
         "yellow_tripdata*.parquet",
@@ -49,7 +51,7 @@ def scan_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     A folder with no file of the family gives an empty result, not an error.
     """
     pattern, schema, _ = FAMILIES[family]
-    return spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(data_dir)
+    return read_tables(spark, data_dir, pattern, schema)
 
 
 def scan_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,11 +142,7 @@ RECORD_SCHEMAS = {
 def scan_records(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     """Every column of one family's records, read with the declared layout."""
     pattern = FAMILIES[family][0]
-    return (
-        spark.read.schema(RECORD_SCHEMAS[family])
-        .option("pathGlobFilter", pattern)
-        .parquet(data_dir)
-    )
+    return read_tables(spark, data_dir, pattern, RECORD_SCHEMAS[family])
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.sources.files import read_tables
+
 PAYLOAD_PATTERN = "weather_payloads*.parquet"
 PAYLOAD_SCHEMA = (
     "start_s BIGINT, end_s BIGINT, latitude DOUBLE, longitude DOUBLE, "
@@ -27,9 +29,7 @@ def scan_payloads(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> D
     responses saved one per line in ``weather_payloads*.json`` files, with the
     same field names.
     """
-    reader = spark.read.schema(PAYLOAD_SCHEMA)
-    if fmt == "parquet":
-        return reader.option("pathGlobFilter", PAYLOAD_PATTERN).parquet(data_dir)
-    if fmt == "json":
-        return reader.option("pathGlobFilter", JSON_PATTERN).json(data_dir)
-    raise ValueError(f"fmt must be 'parquet' or 'json', not {fmt!r}")
+    patterns = {"parquet": PAYLOAD_PATTERN, "json": JSON_PATTERN}
+    if fmt not in patterns:
+        raise ValueError(f"fmt must be 'parquet' or 'json', not {fmt!r}")
+    return read_tables(spark, data_dir, patterns[fmt], PAYLOAD_SCHEMA, fmt)

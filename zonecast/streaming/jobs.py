@@ -23,8 +23,9 @@ from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, utc_instant_to
 from zonecast.operators.cells import cell_counts, with_ratios
 from zonecast.operators.upsert import CellStore, refresh_features
 from zonecast.settings import ALERT_DER
+from zonecast.sources.files import FILE_SCHEMA, read_tables
 from zonecast.sources.tables import LABELLED_COLUMNS, LABELLED_SCHEMA
-from zonecast.storage import checkpoint, is_complete, write_parquet
+from zonecast.storage import is_complete, write_parquet
 from zonecast.streaming.sources import trip_stream
 
 TRIP_TABLE_SCHEMA = (
@@ -89,12 +90,15 @@ def maintain_cells(
         if not stream_id:
             stream_id.append(query_id(spark, checkpoint_dir))
         touched = store.merge(batch, f"stream {stream_id[0]} micro-batch {batch_id}")
-        if touched is None:
-            return
         cells = store.cells()
+        replayed = touched is None
+        if replayed:
+            # The run that merged this batch may have stopped before its derived
+            # tables were written, so all of them are brought up to date.
+            touched = cells.select("zone", F.col("time_bin").cast("date").alias("bin_date")).distinct()
         if features:
-            first = not is_complete(spark, f"{out_dir}/features")
-            refresh_features(cells, f"{out_dir}/features", None if first else touched)
+            full = replayed or not is_complete(spark, f"{out_dir}/features")
+            refresh_features(cells, f"{out_dir}/features", None if full else touched)
         if weather is not None:
             enrich_dates(cells, touched, weather, f"{out_dir}/enriched")
 
@@ -160,9 +164,10 @@ def maintain_alerts(
     Each micro-batch emits the cells whose counts changed; the alert table
     drops those cells and adds back the ones that alert now, so a cell that
     crossed the level and fell back disappears.  The update rows carry full
-    counts, so replaying a micro-batch writes the same table.
+    counts, so replaying a micro-batch writes the same table.  Every micro-batch
+    writes a version of its own, from the last one finished before it, so a stop
+    at any point leaves a whole table.
     """
-    table = f"{out_dir}/alerts"
     counts = cell_counts(trip_stream(spark, data_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -171,24 +176,28 @@ def maintain_alerts(
             "time_bin", "zone", "demand", "supply", "der",
             surge_level(F.col("der")).alias("surge_level"),
         )
-        if is_complete(spark, table):
-            kept = spark.read.schema(ALERT_SCHEMA).parquet(table).join(
-                changed.select("time_bin", "zone"), ["time_bin", "zone"], "left_anti"
-            )
-            alerting = kept.unionByName(alerting)
-        write_parquet(checkpoint(alerting), table)
+        kept = read_alerts(spark, out_dir, before=batch_id).join(
+            changed.select("time_bin", "zone"), ["time_bin", "zone"], "left_anti"
+        )
+        write_parquet(kept.unionByName(alerting), f"{out_dir}/alerts/{batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply)
     query = run(writer, f"{out_dir}/checkpoint", interval)
     return query or read_alerts(spark, out_dir)
 
 
-def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current alert table (empty before the first micro-batch)."""
-    table = f"{out_dir}/alerts"
-    if not is_complete(spark, table):
+def read_alerts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The newest finished alert table, of batches ``before`` the given one; empty at first."""
+    files = read_tables(spark, f"{out_dir}/alerts", "*/part-*", FILE_SCHEMA, "binaryFile")
+    versions = files.select(F.regexp_extract("path", r"/(\d+)/[^/]*$", 1).cast("int").alias("version")).distinct()
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    # Only the last version can be unfinished.
+    last = [r.version for r in versions.orderBy(F.desc("version")).limit(2).collect()]
+    newest = next((v for v in last if is_complete(spark, f"{out_dir}/alerts/{v}")), None)
+    if newest is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(table)
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts/{newest}")
 
 
 def watermarked_cells(

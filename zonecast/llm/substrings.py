@@ -105,7 +105,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             found = [np.unique(anchors(hash_words(split_words(t)), window)[1]) for t in frame["text"]]
             yield pd.DataFrame({"anchor": np.concatenate(found), "rank": np.repeat(frame["rank"].to_numpy(), [len(f) for f in found])})
 
-    marks = docs.select("rank", "text").mapInPandas(mark, "anchor long, rank long")
+    marks = written(docs.select("rank", "text").mapInPandas(mark, "anchor long, rank long"), "anchors")
     shared = marks.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("anchor")
     shared = marks.join(written(shared, "shared-anchors"), "anchor", "left_semi")
     near = written(shared.groupBy("rank").agg(F.collect_set("anchor").alias("anchors")), "anchored-documents")

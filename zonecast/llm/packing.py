@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zonecast.llm.tables import written
-from zonecast.llm.token_counts import ChunkTable, in_batches, merge_table
+from zonecast.llm.token_counts import ChunkTable, in_batches
 
 # Fillings and branches looked at before the best plan so far is taken.
 SEARCH_STEPS = 50_000
@@ -36,7 +36,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.specials = merge_table(path).specials
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks = ChunkTable(self.encode)
 
     def encode(self, texts: list[str]) -> list[bytes]:

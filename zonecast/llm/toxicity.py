@@ -29,8 +29,11 @@ PRIOR_TEXTS = 10
 # Labelled texts that the weights are fitted on, at most.
 SAMPLE_ROWS = 8_000
 
-# Words remembered by a worker; bounds its memory only.
-CACHE_WORDS = 1_000_000
+# Words remembered by a worker, and words and texts whose n-grams are held at a
+# time; they bound the memory of a task only.
+CACHE_WORDS = 500_000
+BATCH_WORDS = 50_000
+BATCH_TEXTS = 100
 
 
 # Multiplier of the n-gram hash.
@@ -88,8 +91,10 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
                 words = Counter()
                 for text in group:
                     words.update(words_of(text))
-                owner, features = word_features([*words])
-                seen[toxic] += np.bincount(features, np.array([*words.values()], float)[owner], FEATURES).astype(np.int64)
+                names, times = [*words], np.array([*words.values()], float)
+                for i in range(0, len(names), BATCH_WORDS):
+                    owner, features = word_features(names[i : i + BATCH_WORDS])
+                    seen[toxic] += np.bincount(features, times[i + owner], FEATURES).astype(np.int64)
                 texts[toxic] += len(group)
         at = np.flatnonzero(seen.any(0))
         yield pd.DataFrame({"feature": np.r_[at, -1], "clean": np.r_[seen[0, at], texts[0]], "toxic": np.r_[seen[1, at], texts[1]]})
@@ -107,14 +112,14 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     kept = np.abs(ratios) >= LEAST_RATIO
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (f.iloc[i : i + BATCH_TEXTS] for f in frames for i in range(0, len(f), BATCH_TEXTS)):
             found = [sorted(words_of(t)) for t in frame["text"]]
             owner, features = word_features([w for words in found for w in words])
             text = np.repeat(np.arange(len(found)), [len(words) for words in found])[owner]
-            order = np.argsort(text[kept[features]], kind="stable")
-            text, features = text[kept[features]][order], features[kept[features]][order]
-            parts = np.split(features, np.searchsorted(text, np.arange(1, len(found))))
-            yield pd.DataFrame({"toxic": frame["toxic"], "features": parts})
+            text, features = text[kept[features]], features[kept[features]]
+            order = np.argsort(text, kind="stable")
+            parts = np.split(features[order], np.searchsorted(text[order], np.arange(1, len(found))))
+            yield pd.DataFrame({"toxic": frame["toxic"].to_numpy(), "features": parts})
 
     share = min(1.0, 0.95 * sample_rows / (clean + toxic))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(sample_rows)
@@ -155,7 +160,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
         for frame in frames:
             if len(known) > CACHE_WORDS:
                 known.clear()
-            frame["score"] = np.concatenate([model.scores(frame["text"][i : i + 500], known) for i in range(0, len(frame), 500)] or [[]])
+            frame["score"] = np.concatenate([model.scores(frame["text"][i : i + BATCH_TEXTS], known) for i in range(0, len(frame), BATCH_TEXTS)] or [[]])
             yield frame[["doc_id", "score"]]
 
     rows = documents.select("doc_id", "text")

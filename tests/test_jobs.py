@@ -237,7 +237,7 @@ def _assert_zone_files_ordered(spark, path: str, schema: str, keys: tuple[str, .
 
 def test_split_layout_keeps_each_zone_in_one_ordered_file(spark, data_root, tmp_path):
     splits_dir = trip_job.run_trip_job(spark, f"{data_root}/sf0.01", str(tmp_path / "layout"), CUTOFF)
-    _assert_zone_files_ordered(spark, splits_dir, tables.SPLITS_SCHEMA, ("split",))
+    _assert_zone_files_ordered(spark, splits_dir, f"{tables.LABELLED_SCHEMA}, split STRING", ("split",))
 
 
 def test_zone_series_layout(spark, data_root):
@@ -267,7 +267,7 @@ def test_watermark_drops_records_later_than_the_allowance(spark, tmp_path):
         # Files are read oldest first; give each a clearly later time.
         stamp = os.path.getmtime(path) + 60 * n
         os.utime(path, (stamp, stamp))
-    cells = stream_jobs.watermarked_cells(spark, landing, out, lateness="2 hours")
+    cells = stream_jobs.watermarked_cells(spark, landing, out, lateness="2 hours", files_per_batch=1)
     got = {(r.time_bin.hour, r.zone): (r.demand, r.supply) for r in cells.collect()}
     # Spark drops a record once it is older than the previous batch's
     # watermark, so the third file's record never reaches its closed bin.

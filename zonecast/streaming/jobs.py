@@ -202,7 +202,7 @@ def read_alerts(spark: SparkSession, out_dir: str, before: int | None = None) ->
 
 def watermarked_cells(
     spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 hours",
-    interval: str | None = None,
+    interval: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame | StreamingQuery:
     """Cells that close once the event-time watermark passes the end of their
     bin; records arriving later than ``lateness`` behind the newest pickup
@@ -215,7 +215,7 @@ def watermarked_cells(
     in the future moves the watermark with it, so sources with such records
     should be filtered first.
     """
-    trips = trip_stream(spark, data_dir).where(F.col("pickup_ts").isNotNull())
+    trips = trip_stream(spark, data_dir, files_per_batch=files_per_batch).where(F.col("pickup_ts").isNotNull())
     trips = trips.withColumn("event_time", as_utc_instant(F.col("pickup_ts")))
     one, zero = F.lit(1), F.lit(0)
     contributions = trips.withWatermark("event_time", lateness).select(

@@ -15,9 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     with a null count for nothing.  Returns ``node`` and ``component``, the
     smallest node that can be reached.
 
-    Every pass merges each node into the neighbour that comes first in an order
-    drawn anew by hashing, which shrinks chains and stars alike by a constant
-    factor, so the number of passes grows with the logarithm of the graph.
+    Every pass merges each node into the neighbour with the most links, of equal
+    ones the first in an order drawn anew by hashing.  So a star collapses in one
+    pass however large it is, and a chain shrinks by a constant factor.
     """
     edges = written(_tidy(links), "links")
     merged = None
@@ -25,12 +25,11 @@ def components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         turn += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("order"), F.col("b").alias("node")))
-        own = F.struct(F.xxhash64("a", F.lit(turn)).alias("order"), F.col("a").alias("node"))
-        step = written(
-            both.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("node"), F.least("first", own)["node"].alias("into")),
-            "merges",
-        )
+        degrees = both.groupBy(F.col("a").alias("b")).agg((-F.count("*")).alias("rank"))
+        first = F.min(F.struct("rank", F.xxhash64("b", F.lit(turn)).alias("order"), F.col("b").alias("node")))
+        own = F.struct(F.col("own_rank").alias("rank"), F.xxhash64("a", F.lit(turn)).alias("order"), F.col("a").alias("node"))
+        best = both.join(degrees, "b").groupBy("a").agg(first.alias("first"), (-F.count("*")).alias("own_rank"))
+        step = written(best.select(F.col("a").alias("node"), F.least("first", own)["node"].alias("into")), "merges")
         merged = step if merged is None else written(_follow(merged, step, "into"), "merged")
         edges = written(_tidy(_follow(_follow(edges, step, "a"), step, "b")), "links")
     if merged is None:

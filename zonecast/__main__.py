@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.plans import cells, features, modelling, scenarios, streams, upserts, weather
+from zonecast.plans import cells, features, fleet, modelling, scenarios, streams, upserts, weather
 
 _MODULES = (cells, features, weather, scenarios, modelling, upserts, streams)
 

@@ -90,6 +90,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     )
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` for naive timestamps, fractions kept as a decimal."""
+    return minutes_between(start, end) * F.lit(60) + F.extract(F.lit("SECOND"), end - start)
+
+
 def as_utc_instant(ts: Column) -> Column:
     """The instant (``TIMESTAMP``) whose UTC wall time is the naive ``ts``.
 

@@ -51,13 +51,13 @@ def model_path(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF)
     return job_dir(spark, "surge_model", trip_job_dir(spark, data_dir), cutoff, *inputs)
 
 
-def _train_and_save(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[object, int, DataFrame]:
+def _train_and_save(spark: SparkSession, data_dir: str, cutoff: str, **settings) -> tuple[object, int, DataFrame]:
     rows = model_input_table(spark, data_dir, cutoff)
     train = rows.where(F.col("split") == "train")
     count = train.count()
     if count == 0:
         raise ValueError("the train split has no complete model input rows")
-    model = model_ops.fit_surge_model(train)
+    model = model_ops.fit_surge_model(train, **settings)
     model_ops.save_model(model, model_path(spark, data_dir, cutoff), count)
     return model, count, rows
 
@@ -70,13 +70,17 @@ def saved_model(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
     return model_ops.load_model(spark, path)
 
 
-def train_model(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Fit the boosted trees on the train split, save the model, describe it."""
-    model, count, _ = _train_and_save(spark, data_dir, cutoff)
+def train_model(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, **settings) -> DataFrame:
+    """Fit the boosted trees on the train split, save the model, describe it.
+
+    ``settings`` are those of ``surge_pipeline``, such as the number of trees.
+    """
+    model, count, _ = _train_and_save(spark, data_dir, cutoff, **settings)
     return model_ops.describe(model, count)
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+def scored_test_rows(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The test rows of the model input table with the saved model's forecasts."""
     model = saved_model(spark, data_dir, cutoff)
     test = model_input_table(spark, data_dir, cutoff).where(F.col("split") == "test")
     return model_ops.predict(model, test)
@@ -84,14 +88,14 @@ def _test_predictions(spark: SparkSession, data_dir: str, cutoff: str) -> DataFr
 
 def predict_der(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """One forecast of the next DER per test row, from the saved model."""
-    return _test_predictions(spark, data_dir, cutoff).select(
+    return scored_test_rows(spark, data_dir, cutoff).select(
         "zone", "time_bin", "target_der", "prediction"
     )
 
 
 def model_forecast_labels(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Every test forecast with its surge level, suggested action and key factors."""
-    scored = scoring.with_labels(_test_predictions(spark, data_dir, cutoff), "prediction")
+    scored = scoring.with_labels(scored_test_rows(spark, data_dir, cutoff), "prediction")
     return scoring.with_factors(scored).select(
         "zone", "time_bin", "prediction", "surge_level", "action", *FACTOR_NAMES
     )
@@ -101,7 +105,7 @@ def model_vs_baseline_mae(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     """Test error of the model, of the baseline score and of the train mean."""
     rows = model_input_table(spark, data_dir, cutoff)
     train_mean = rows.where(F.col("split") == "train").agg(F.avg(LABEL)).first()[0]
-    scored = scoring.baseline_score(_test_predictions(spark, data_dir, cutoff))
+    scored = scoring.baseline_score(scored_test_rows(spark, data_dir, cutoff))
     label = F.col(LABEL)
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -112,11 +116,11 @@ def model_vs_baseline_mae(spark: SparkSession, data_dir: str, cutoff: str = DEFA
 
 
 def train_evaluate_surge_model(
-    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, **settings
 ) -> DataFrame:
     """The whole modelling job: load splits, add weather and hour features, fit on
     train, save the model, predict test and report the split shapes and test MAE."""
-    model, count, rows = _train_and_save(spark, data_dir, cutoff)
+    model, count, rows = _train_and_save(spark, data_dir, cutoff, **settings)
     test = model_ops.predict(model, rows.where(F.col("split") == "test"))
     metrics = model_ops.mean_absolute_error(test).select(
         F.lit(count).cast("bigint").alias("train_rows"),
@@ -172,6 +176,7 @@ def walk_forward_evaluation(
     data_dir: str,
     cutoffs: tuple[str, ...] = WALK_FORWARD_CUTOFFS,
     end: str = WALK_FORWARD_END,
+    **settings,
 ) -> DataFrame:
     """Evaluate the model over successive cutoffs.
 
@@ -191,7 +196,7 @@ def walk_forward_evaluation(
         n_train = train.count()
         if n_train == 0:
             return (k + 1, start, stop, 0, test.count(), None, None)
-        scored = scoring.baseline_score(model_ops.predict(model_ops.fit_surge_model(train), test))
+        scored = scoring.baseline_score(model_ops.predict(model_ops.fit_surge_model(train, **settings), test))
         m = scored.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(F.abs(F.col(LABEL) - F.col("prediction"))).alias("mae"),

@@ -11,7 +11,8 @@ DEFAULT_CUTOFF = "2025-02-15 00:00:00"
 # Forecasts for the "next bin" use the latest row strictly before this time.
 DEFAULT_AS_OF = "2025-04-01 00:00:00"
 
-# Span the trip files are expected to cover; used only for reporting stray dates.
+# Span the trip files are expected to cover.  Pickups outside it are reported as
+# stray and don't close bins in streams.
 DEFAULT_SPAN = ("2025-01-01 00:00:00", "2025-04-01 00:00:00")
 
 # Zone ids that mean "unknown location" in the trip files.  They stay ordinary keys.
@@ -32,6 +33,11 @@ SURGE_ACTIONS = ("reduce_drivers", "no_change", "add_drivers", "surge_pricing",
 # DER at or above which a cell raises a streaming alert (High Surge and above).
 ALERT_DER = 1.5
 
+# A zone with fewer requests per driver than this has drivers to spare, and
+# drivers come from zones at most this many seconds away (one bin).
+SPARE_DER = 0.8
+MAX_TRAVEL_S = 900
+
 # Key factor rules: rain above 1 mm, rush hours 7-9 and 17-19 inclusive,
 # demand velocity above 20, supply elasticity below 0.5.
 RAIN_MM = 1.0

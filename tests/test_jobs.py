@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import GOLDEN_TRIPS, write_trips
+from trip_files import GOLDEN_TRIPS, write_trips
 from zonecast.operators.cells import zone_cells
 from zonecast.operators.upsert import CellStore
 from zonecast.plans import trip_job, upserts
@@ -276,6 +276,22 @@ def test_watermark_drops_records_later_than_the_allowance(spark, tmp_path):
     assert (14, 1) not in got  # still open: the watermark has not passed it
 
 
+def test_a_stray_pickup_time_closes_no_bins(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "watermarked")
+    os.makedirs(landing)
+    for n in range(5):
+        rows = [(f"2025-01-05 {8 + 2 * n + i:02}:00:00", f"2025-01-05 {8 + 2 * n + i:02}:20:00", 1, 2) for i in range(2)]
+        if n == 0:
+            rows.append(("2026-07-01 00:00:00", "2026-07-01 00:10:00", 3, 4))
+        path = write_trips(spark, landing, "yellow", rows, name=f"yellow_tripdata_{n}")
+        stamp = os.path.getmtime(path) + 60 * n
+        os.utime(path, (stamp, stamp))
+    cells = stream_jobs.watermarked_cells(spark, landing, out, lateness="2 hours", files_per_batch=1)
+    # The newest pickup is at 17:00, so the bins that end by 15:00 are closed.
+    assert {(r.time_bin.hour, r.zone) for r in cells.collect()} == {(hour, zone) for hour in range(8, 15) for zone in (1, 2)}
+    assert [(r.pickup_zone, r.dropoff_zone) for r in stream_jobs.read_strays(spark, out).collect()] == [(3, 4)]
+
+
 def test_continuous_mode_returns_a_running_query(spark, tmp_path):
     landing = str(tmp_path / "landing")
     out = str(tmp_path / "continuous")

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonecast.functions.surge import surge_level
-from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, utc_instant_to_ntz
+from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, ntz, utc_instant_to_ntz
 from zonecast.operators.cells import cell_counts, with_ratios
 from zonecast.operators.upsert import CellStore, refresh_features
-from zonecast.settings import ALERT_DER
+from zonecast.settings import ALERT_DER, DEFAULT_SPAN
 from zonecast.sources.files import FILE_SCHEMA, read_tables
 from zonecast.sources.tables import LABELLED_COLUMNS, LABELLED_SCHEMA
+from zonecast.sources.trips import TRIP_SCHEMA
 from zonecast.storage import is_complete, write_parquet
 from zonecast.streaming.sources import trip_stream
 
@@ -203,6 +204,7 @@ def read_alerts(spark: SparkSession, out_dir: str, before: int | None = None) ->
 def watermarked_cells(
     spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 hours",
     interval: str | None = None, files_per_batch: int | None = None,
+    span: tuple[str, str] = DEFAULT_SPAN,
 ) -> DataFrame | StreamingQuery:
     """Cells that close once the event-time watermark passes the end of their
     bin; records arriving later than ``lateness`` behind the newest pickup
@@ -211,12 +213,18 @@ def watermarked_cells(
     Each bin is written once, when it closes (append mode into a file sink),
     with its demand, supply, ratios and surge level.  As in all Spark
     stateful operators, a record is dropped once it is older than the
-    watermark of the previous micro-batch.  A stray pickup time far
-    in the future moves the watermark with it, so sources with such records
-    should be filtered first.
+    watermark of the previous micro-batch.
+
+    Only pickups from the start of ``span`` up to its end move the watermark:
+    one broken clock would otherwise close bins that still fill.  Records
+    outside it are kept in a table of their own (``read_strays``), written by a
+    second query with the same trigger.
     """
     trips = trip_stream(spark, data_dir, files_per_batch=files_per_batch).where(F.col("pickup_ts").isNotNull())
-    trips = trips.withColumn("event_time", as_utc_instant(F.col("pickup_ts")))
+    expected = (F.col("pickup_ts") >= ntz(span[0])) & (F.col("pickup_ts") < ntz(span[1]))
+    strays = trips.where(~expected).writeStream.format("parquet").option("path", f"{out_dir}/strays").outputMode("append")
+    run(strays, f"{out_dir}/strays_checkpoint", interval)
+    trips = trips.where(expected).withColumn("event_time", as_utc_instant(F.col("pickup_ts")))
     one, zero = F.lit(1), F.lit(0)
     contributions = trips.withWatermark("event_time", lateness).select(
         "event_time",
@@ -241,3 +249,8 @@ def watermarked_cells(
         "supply_elasticity DOUBLE, der DOUBLE, surge_level STRING"
     )
     return spark.read.schema(schema).parquet(f"{out_dir}/cells")
+
+
+def read_strays(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records that ``watermarked_cells`` kept out of the cells for their pickup time."""
+    return spark.read.schema(TRIP_SCHEMA).parquet(f"{out_dir}/strays")

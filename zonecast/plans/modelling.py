@@ -52,7 +52,8 @@ def model_path(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF)
 
 
 def _train_and_save(spark: SparkSession, data_dir: str, cutoff: str, **settings) -> tuple[object, int, DataFrame]:
-    rows = model_input_table(spark, data_dir, cutoff)
+    # Written once, since the fit passes over its input many times.
+    rows = checkpoint(model_input_table(spark, data_dir, cutoff))
     train = rows.where(F.col("split") == "train")
     count = train.count()
     if count == 0:

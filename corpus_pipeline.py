@@ -21,24 +21,27 @@ from zonecast.llm.tables import written
 from zonecast.llm.toxicity import score
 
 
-def _has_id(docs: DataFrame, ids: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(ids["listed_id"])
+def _same_row(docs: DataFrame, listed: DataFrame) -> Column:
+    """Ids can be missing or repeated, so a document is told by its id and text."""
+    return docs["doc_id"].eqNullSafe(listed["listed_id"]) & (F.xxhash64(docs["text"]) == listed["listed_hash"])
+
+
+def _without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The documents that aren't among ``rows`` (``doc_id`` and ``text_hash``)."""
+    listed = written(rows.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash")).distinct(), name)
+    return docs.join(listed, _same_row(docs, listed), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the limit; the model learns from the labelled ones."""
     model = jobs.toxicity_model(spark, jobs.table(spark, data_dir, "documents"), data_dir)
-    toxic = score(docs, model).where(F.col("score") >= jobs.TOXIC_SCORE).select(F.col("doc_id").alias("listed_id"))
-    toxic = written(toxic.distinct(), "toxic-ids")
-    return docs.join(toxic, _has_id(docs, toxic), "left_anti")
+    return _without(docs, score(docs, model).where(F.col("score") >= jobs.TOXIC_SCORE), "toxic-documents")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, words=4, max_bits=4)
-    rest = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("listed_id"))
-    rest = written(rest.distinct(), "near-duplicate-ids")
-    return docs.join(rest, _has_id(docs, rest), "left_anti").dropDuplicates(["doc_id", "text"])
+    rest = near_duplicates(docs, words=4, max_bits=4).where("NOT is_first")
+    return _without(docs, rest, "near-duplicate-documents").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     cleaned = remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id", "text_hash"])
     cleaned = cleaned.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash"), "kept")
     cleaned = written(cleaned, "cut-documents")
-    joined = docs.join(cleaned, _has_id(docs, cleaned) & (F.xxhash64(docs["text"]) == cleaned["listed_hash"]), "left")
+    joined = docs.join(cleaned, _same_row(docs, cleaned), "left")
     text = F.coalesce(cleaned["kept"], docs["text"])
     changed = {"text": text, "n_chars": F.when(cleaned["kept"].isNotNull(), F.length(text)).otherwise(docs["n_chars"]) if "n_chars" in docs.columns else None}
     columns = [changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else docs[c] for c in docs.columns]
@@ -55,9 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    leaks = find_passages(docs, jobs.table(spark, data_dir, "benchmark")).where("n_hit > 0")
-    leaks = written(leaks.select(F.col("doc_id").alias("listed_id")).distinct(), "leaked-ids")
-    return docs.join(leaks, _has_id(docs, leaks), "left_anti")
+    return _without(docs, find_passages(docs, jobs.table(spark, data_dir, "benchmark")).where("n_hit > 0"), "leaked-documents")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     in a run of words that is also a window of an item; an item with fewer
     words than ``window`` is one window.
 
-    Returns for every document row ``doc_id``, ``n_words``, ``n_hit`` and
-    ``items``, the sorted distinct ids (as strings) of the items whose windows
+    Returns for every document row ``doc_id``, ``text_hash`` (Spark's xxhash64 of
+    the text), ``n_words``, ``n_hit`` and ``items``, the sorted distinct ids (as strings) of the items whose windows
     occur.  Null and empty texts have no words and no hits, items without words
     occur nowhere, and repeated rows get a result each.
     """
@@ -53,7 +53,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         found = _hits(rows, windows.where(F.col("size") == size), size)
         hits = found if hits is None else hits.unionByName(found)
     if hits is None:
-        return counts.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
+        return counts.select("doc_id", "text_hash", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
     hits = hits.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
@@ -61,7 +61,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), _covered("spans").alias("n_hit"), "items")
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
     return counts.join(hits, same, "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items")
+        "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items")
     )
 
 

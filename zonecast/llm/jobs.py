@@ -67,7 +67,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document."""
-    return simhash.near_duplicates(table(spark, data_dir, "documents"))
+    return simhash.near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.graph import components
-from zonecast.llm.tables import written
+from zonecast.llm.tables import exact_ids, written
 
 # Seed of the shingle hashes.
 SEED = 42
@@ -47,15 +47,16 @@ def fingerprint(text: str, words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits in a signed long) of every row."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (64 bits in a signed long) of every row."""
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame["fingerprint"] = np.array([fingerprint(t or "", words) for t in frame["text"]], np.int64)
-            yield frame[["doc_id", "fingerprint"]]
+            yield frame[["doc_id", "text_hash", "fingerprint"]]
 
-    rows = documents.select("doc_id", "text")
-    return rows.mapInPandas(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = exact_ids(rows).mapInPandas(hashed, "doc_id string, text_hash long, fingerprint long")
+    return found.withColumn("doc_id", found["doc_id"].cast(rows.schema["doc_id"].dataType))
 
 
 def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -65,22 +66,26 @@ def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) ->
     shingles of ``words`` words.  Fingerprints link if at most ``max_bits`` bits
     differ; documents in one chain of links are one group.
 
-    Returns for every row ``doc_id``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest ``doc_id`` of its group.  Null and empty texts
-    have fingerprint zero and link like others.  Repeated rows keep a row each; a
-    null ``doc_id`` is grouped but names no group.
+    Returns for every row ``doc_id``, ``text_hash`` (Spark's xxhash64 of the text),
+    ``fingerprint`` (16 hex digits), ``component_id``, the smallest ``doc_id`` of its
+    group, and ``is_first``.  That is true for one document of each group: the one with
+    the smallest ``doc_id``, nulls last, and of equal ids the smallest ``text_hash``.
+    Null and empty texts have fingerprint zero and link like others.  Repeated rows
+    keep a row each; a null ``doc_id`` is grouped but names no group.
     """
     rows = written(fingerprints(documents, words), "fingerprints")
-    distinct = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-fingerprints")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = written(rows.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("copies")), "distinct-fingerprints")
     groups = components(close_pairs(distinct, max_bits))
     named = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     named = written(named, "grouped-fingerprints")
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = written(named.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint-groups")
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    labels = written(named.drop("first").join(smallest, "component").select("fingerprint", "first"), "fingerprint-groups")
     return rows.join(labels, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", "text_hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"), (key == F.col("first")).alias("is_first"),
     )
 
 

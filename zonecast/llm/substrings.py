@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.tables import written
+from zonecast.llm.tables import exact_ids, written
 
 # Difference covers by period: every difference modulo the period occurs between two places.
 COVERS = {1: (0,), 7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
@@ -125,10 +125,9 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             rows = [_without(split_words(t), r, window) for t, r in zip(frame["text"], frame["runs"], strict=True)]
             yield pd.concat([frame[["doc_id", "text_hash"]], pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"], index=frame.index)], axis=1)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(repeats, "rank", "left").select("doc_id", "text_hash", "text", "runs").mapInPandas(
-        clean, f"doc_id {kind}, text_hash long, n_words long, n_removed long, kept string"
-    )
+    rows = docs.join(repeats, "rank", "left").select("doc_id", "text_hash", "text", "runs")
+    found = exact_ids(rows).mapInPandas(clean, "doc_id string, text_hash long, n_words long, n_removed long, kept string")
+    return found.withColumn("doc_id", found["doc_id"].cast(docs.schema["doc_id"].dataType))
 
 
 def _near_windows(hashes: np.ndarray, shared: np.ndarray, window: int) -> np.ndarray:

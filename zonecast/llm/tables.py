@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from zonecast.storage import shared_dir
 
 
+def exact_ids(df: DataFrame) -> DataFrame:
+    """``doc_id`` as text: pandas would round large numbers that stand beside a null."""
+    return df.withColumn("doc_id", df["doc_id"].cast("string"))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read back.
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.tables import exact_ids
+
 # N-gram lengths, with a mark before and after each word, and hashed features.
 LENGTHS = (3, 4, 5, 6)
 FEATURES = 1 << 18
@@ -150,7 +152,8 @@ def _fit(features: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, pen
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every row.
+    """``doc_id``, ``text_hash`` (Spark's xxhash64 of the text) and ``score`` (0 to 1,
+    higher: likelier toxic) of every row.
 
     A null text counts as empty and gets the score of a text without features.
     """
@@ -161,7 +164,8 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             if len(known) > CACHE_WORDS:
                 known.clear()
             frame["score"] = np.concatenate([model.scores(frame["text"][i : i + BATCH_TEXTS], known) for i in range(0, len(frame), BATCH_TEXTS)] or [[]])
-            yield frame[["doc_id", "score"]]
+            yield frame[["doc_id", "text_hash", "score"]]
 
-    rows = documents.select("doc_id", "text")
-    return rows.mapInPandas(scored, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = exact_ids(rows).mapInPandas(scored, "doc_id string, text_hash long, score double")
+    return found.withColumn("doc_id", found["doc_id"].cast(rows.schema["doc_id"].dataType))

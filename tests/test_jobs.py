@@ -292,6 +292,21 @@ def test_a_stray_pickup_time_closes_no_bins(spark, tmp_path):
     assert [(r.pickup_zone, r.dropoff_zone) for r in stream_jobs.read_strays(spark, out).collect()] == [(3, 4)]
 
 
+def test_watermarked_cells_of_any_period(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "watermarked")
+    os.makedirs(landing)
+    days = ["2019-12-31", "2020-01-01", "2025-04-02", "2025-04-03"]
+    rows = [(f"{day} {hour:02}:00:00", f"{day} {hour:02}:20:00", 1, 2) for day in days for hour in range(8, 18)]
+    rows += [("2002-01-01 00:00:00", "2002-01-01 00:10:00", 3, 4), ("2031-01-01 00:00:00", "2031-01-01 00:10:00", 3, 4)]
+    # The first trip of a day that has only begun.
+    rows.append(("2025-04-04 00:10:00", "2025-04-04 00:20:00", 1, 2))
+    write_trips(spark, landing, "yellow", rows, name="yellow_tripdata_1")
+    cells = stream_jobs.watermarked_cells(spark, landing, out)
+    got = {(str(r.time_bin), r.zone) for r in cells.collect()}
+    assert got == {(f"{day} {hour:02}:00:00", zone) for day in days for hour in range(8, 18) for zone in (1, 2)}
+    assert {r.pickup_ts.year for r in stream_jobs.read_strays(spark, out).collect()} == {2002, 2031}
+
+
 def test_continuous_mode_returns_a_running_query(spark, tmp_path):
     landing = str(tmp_path / "landing")
     out = str(tmp_path / "continuous")

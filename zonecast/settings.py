@@ -12,7 +12,7 @@ DEFAULT_CUTOFF = "2025-02-15 00:00:00"
 DEFAULT_AS_OF = "2025-04-01 00:00:00"
 
 # Span the trip files are expected to cover.  Pickups outside it are reported as
-# stray and don't close bins in streams.
+# stray.
 DEFAULT_SPAN = ("2025-01-01 00:00:00", "2025-04-01 00:00:00")
 
 # Zone ids that mean "unknown location" in the trip files.  They stay ordinary keys.

@@ -14,18 +14,21 @@ with the same reader functions while it runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonecast.functions.surge import surge_level
-from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, ntz, utc_instant_to_ntz
+from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, utc_instant_to_ntz
 from zonecast.operators.cells import cell_counts, with_ratios
 from zonecast.operators.upsert import CellStore, refresh_features
-from zonecast.settings import ALERT_DER, DEFAULT_SPAN
+from zonecast.settings import ALERT_DER
 from zonecast.sources.files import FILE_SCHEMA, read_tables
 from zonecast.sources.tables import LABELLED_COLUMNS, LABELLED_SCHEMA
-from zonecast.sources.trips import TRIP_SCHEMA
+from zonecast.sources.trips import TRIP_SCHEMA, standardize_trips
 from zonecast.storage import is_complete, write_parquet
 from zonecast.streaming.sources import trip_stream
 
@@ -34,6 +37,11 @@ TRIP_TABLE_SCHEMA = (
     "pickup_zone BIGINT, dropoff_zone BIGINT"
 )
 
+# Pickups this near to a day of service aren't stray, nor are those on quiet
+# days between two days of service that are this near to each other.
+EDGE_HOURS = 3
+QUIET_DAYS = 8
+
 
 def run(
     writer: DataStreamWriter, checkpoint_dir: str, interval: str | None = None
@@ -201,10 +209,38 @@ def read_alerts(spark: SparkSession, out_dir: str, before: int | None = None) ->
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts/{newest}")
 
 
+def _hour(pickup: Column) -> Column:
+    """Hours from 1970 to a naive wall-clock time."""
+    return F.unix_date(pickup.cast("date")) * 24 + F.hour(pickup)
+
+
+def stray_hours(trips: DataFrame) -> tuple[list[int], int]:
+    """The hours whose pickups stand apart from all days of service, and the end of service.
+
+    A day of service has at least the square root of the busiest day's pickups,
+    which is far above what broken clocks add to a day and far below a quiet
+    day.  Hours up to ``EDGE_HOURS`` from such a day belong to it, as do quiet
+    days between two that are at most ``QUIET_DAYS`` apart.  One number for each
+    hour of the calendar reaches the Spark driver.
+    """
+    counted = trips.where(F.col("pickup_ts").isNotNull()).groupBy(_hour(F.col("pickup_ts")).alias("hour")).agg(F.count("*").alias("n"))
+    hours = {r.hour: r.n for r in counted.collect()}
+    days: Counter[int] = Counter()
+    for hour, n in hours.items():
+        days[hour // 24] += n
+    least = max(days.values(), default=0) ** 0.5
+    served = sorted(day for day, n in days.items() if n >= least)
+    covered = set(served)
+    for a, b in pairwise(served):
+        if b - a <= QUIET_DAYS:
+            covered.update(range(a, b))
+    strange = [h for h in hours if not covered & {h // 24, (h - EDGE_HOURS) // 24, (h + EDGE_HOURS) // 24}]
+    return sorted(strange), (served[-1] + 1) * 24 + EDGE_HOURS if served else 0
+
+
 def watermarked_cells(
     spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 hours",
     interval: str | None = None, files_per_batch: int | None = None,
-    span: tuple[str, str] = DEFAULT_SPAN,
 ) -> DataFrame | StreamingQuery:
     """Cells that close once the event-time watermark passes the end of their
     bin; records arriving later than ``lateness`` behind the newest pickup
@@ -215,13 +251,18 @@ def watermarked_cells(
     stateful operators, a record is dropped once it is older than the
     watermark of the previous micro-batch.
 
-    Only pickups from the start of ``span`` up to its end move the watermark:
-    one broken clock would otherwise close bins that still fill.  Records
-    outside it are kept in a table of their own (``read_strays``), written by a
-    second query with the same trigger.
+    Isolated pickup times don't move the watermark: one broken clock would
+    otherwise close bins that still fill.  They are found among the files that
+    have landed by the start (``stray_hours``), whatever period those cover; of
+    records that land later, those a day or more ahead of the present are stray.
+    Such records are kept in a table of their own (``read_strays``), written by
+    a second query with the same trigger.
     """
+    strange, served_until = stray_hours(standardize_trips(spark, data_dir))
+    hour = _hour(F.col("pickup_ts"))
+    ahead = (hour >= served_until) & (F.col("pickup_ts") >= F.localtimestamp() + F.expr("INTERVAL 1 DAY"))
     trips = trip_stream(spark, data_dir, files_per_batch=files_per_batch).where(F.col("pickup_ts").isNotNull())
-    expected = (F.col("pickup_ts") >= ntz(span[0])) & (F.col("pickup_ts") < ntz(span[1]))
+    expected = ~(hour.isin(strange) | ahead)
     strays = trips.where(~expected).writeStream.format("parquet").option("path", f"{out_dir}/strays").outputMode("append")
     run(strays, f"{out_dir}/strays_checkpoint", interval)
     trips = trips.where(expected).withColumn("event_time", as_utc_instant(F.col("pickup_ts")))

@@ -57,3 +57,18 @@ def test_reports_on_the_saved_model(spark, trained):
     assert signals.where("prediction < 1.5 OR zone IN (264, 265) OR travel_s > 900").count() == 0
     inputs = fleet.model_input_importance(spark, folder, cutoff=CUTOFF).collect()
     assert len(inputs) == 8 and all(math.isclose(r.mae, metrics.mae) for r in inputs)
+
+
+def test_folds_of_any_period(spark):
+    bins = ["2025-12-03 10:00:00", "2025-12-15 00:00:00", "2025-12-31 23:45:00", "2026-02-14 23:45:00"]
+    rows = spark.createDataFrame([(b,) for b in bins], "time_bin string").select(F.col("time_bin").cast("timestamp_ntz"))
+    assert modelling.fold_bounds(rows) == [("2025-12-15 00:00:00", "2026-01-01 00:00:00"), ("2026-02-01 00:00:00", "2026-02-15 00:00:00")]
+    assert modelling.fold_bounds(rows.limit(0)) == []
+
+
+def test_each_row_after_the_first_half_month_is_tested_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    folds = modelling.walk_forward_evaluation(spark, folder, trees=2, depth=2).orderBy("fold").collect()
+    rows = model_input_table(spark, folder)
+    assert folds[0].train_rows == rows.where("time_bin < '2025-01-15'").count()
+    assert folds[0].train_rows + sum(r.test_rows for r in folds) == rows.count()

@@ -36,13 +36,8 @@ from zonecast.sources.trips import union_trips
 from zonecast.sources.weather import PAYLOAD_PATTERN
 from zonecast.storage import checkpoint, job_dir
 
-# Successive cutoffs of the walk-forward evaluation, and the end of the last
-# test period.  Each fold trains on bins before its cutoff and tests on the
-# bins up to the next cutoff.
-WALK_FORWARD_CUTOFFS = ("2025-02-01 00:00:00", "2025-02-15 00:00:00", "2025-03-01 00:00:00",
-                        "2025-03-15 00:00:00")
-WALK_FORWARD_END = "2025-04-01 00:00:00"
-
+# Models of the walk-forward evaluation that are fitted at the same time.
+FOLDS_AT_ONCE = 4
 
 
 def model_path(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> str:
@@ -172,31 +167,44 @@ def score_scenarios_with_model(
     )
 
 
+def fold_bounds(rows: DataFrame) -> list[tuple[str, str]]:
+    """Start and end of the test period of each fold.
+
+    Months are cut at their 15th.  Each half with rows is tested once, except the
+    first, which has no earlier rows to train on.
+    """
+    month = F.trunc("time_bin", "month")
+    late = F.dayofmonth("time_bin") >= 15
+    halves = rows.select(
+        F.when(late, F.date_add(month, 14)).otherwise(month).alias("start"),
+        F.when(late, F.add_months(month, 1)).otherwise(F.date_add(month, 14)).alias("stop"),
+    )
+    found = sorted(halves.distinct().collect())  # 24 a year
+    return [(f"{r.start} 00:00:00", f"{r.stop} 00:00:00") for r in found[1:]]
+
+
 def walk_forward_evaluation(
     spark: SparkSession,
     data_dir: str,
-    cutoffs: tuple[str, ...] = WALK_FORWARD_CUTOFFS,
-    end: str = WALK_FORWARD_END,
     **settings,
 ) -> DataFrame:
     """Evaluate the model over successive cutoffs.
 
-    Fold k trains on every complete model input row before cutoff k and
-    tests on the rows from cutoff k up to the next cutoff (the last fold up to
-    ``end``).  Features are those of the trip job; only the cut moves.  Folds
+    Every fold trains on all complete model input rows before its cutoff and
+    tests on those of the half month from there on (``fold_bounds``), whatever
+    period the trips cover.  Features are those of the trip job; only the cut moves.  Folds
     are independent, so they are fitted concurrently from driver threads and
     Spark interleaves their jobs on the cluster.
     """
-    rows = complete_rows(with_weather(spark, data_dir, DEFAULT_CUTOFF))
-    bounds = list(zip(cutoffs, list(cutoffs[1:]) + [end]))
+    # Written once, since every fit passes over its input many times.
+    rows = checkpoint(complete_rows(with_weather(spark, data_dir, DEFAULT_CUTOFF)))
+    bounds = fold_bounds(rows)
 
     def fold(k: int) -> tuple:
         start, stop = bounds[k]
         train = rows.where(F.col("time_bin") < ntz(start))
         test = rows.where((F.col("time_bin") >= ntz(start)) & (F.col("time_bin") < ntz(stop)))
         n_train = train.count()
-        if n_train == 0:
-            return (k + 1, start, stop, 0, test.count(), None, None)
         scored = scoring.baseline_score(model_ops.predict(model_ops.fit_surge_model(train, **settings), test))
         m = scored.agg(
             F.count(F.lit(1)).alias("n"),
@@ -205,7 +213,7 @@ def walk_forward_evaluation(
         ).first()
         return (k + 1, start, stop, n_train, m.n, m.mae, m.base)
 
-    with ThreadPoolExecutor(max_workers=len(bounds)) as pool:
+    with ThreadPoolExecutor(max_workers=FOLDS_AT_ONCE) as pool:
         results = list(pool.map(fold, range(len(bounds))))
     out = spark.createDataFrame(
         results,

@@ -8,10 +8,10 @@ import os
 import pytest
 
 from compare import assert_same, duck_views
-from zonecast.plans import cells, features, scenarios, streams, upserts, weather
+from zonecast.plans import cells, demand, features, scenarios, streams, upserts, weather
 
 FRAGMENTS = {"TRIPS_SQL", "CELLS_SQL", "FEATURES_SQL", "COERCED_SQL", "SCORE_SQL", "FLAGS_SQL"}
-MODULES = (cells, features, weather, scenarios, upserts, streams)
+MODULES = (cells, demand, features, weather, scenarios, upserts, streams)
 
 
 def _jobs():

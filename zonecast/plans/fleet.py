@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.time import ntz
-from zonecast.operators import fleet, scoring
+from zonecast.operators import dispatch, drift, fleet, repeats, scoring, waits
 from zonecast.operators import weather as wx
 from zonecast.plans.cells import surge_episodes, zone_imbalance_cells
 from zonecast.plans.modelling import predict_der, saved_model, scored_test_rows
 from zonecast.plans.weather import model_input_table, weather_local_time
 from zonecast.settings import CITY_TIME_ZONE, DEFAULT_CUTOFF
-from zonecast.sources.trips import FHVHV, scan_records, union_trips
+from zonecast.sources.files import files_digest
+from zonecast.sources.trips import FAMILIES, FHVHV, scan_records, union_trips
 from zonecast.sources.weather import scan_payloads
+from zonecast.storage import is_complete, job_dir, write_parquet
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,33 @@ def model_input_importance(spark: SparkSession, data_dir: str, cutoff: str = DEF
     """How much each forecast input matters to the saved model."""
     test = model_input_table(spark, data_dir, cutoff).where(F.col("split") == "test")
     return fleet.input_importance(saved_model(spark, data_dir, cutoff), test)
+
+
+def driver_assignment(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How many drivers each zone sends to zones forecast to run short, without promising any driver twice."""
+    return dispatch.assign_drivers(
+        predict_der(spark, data_dir, cutoff), zone_imbalance_cells(spark, data_dir), zone_travel_times(spark, data_dir)
+    )
+
+
+def daily_wait_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summaries of riders' waits, made from the trips when they are new or have changed."""
+    path = job_dir(spark, "daily_waits", data_dir, files_digest(spark, data_dir, FAMILIES[FHVHV][0]), waits.SKETCH_SIZE)
+    if not is_complete(spark, path):
+        write_parquet(waits.daily_waits(scan_records(spark, data_dir, FHVHV)), path)
+    return spark.read.parquet(path)
+
+
+def wait_percentiles(spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """How long riders wait in each zone over any period, from the stored daily summaries alone."""
+    return waits.wait_percentiles(daily_wait_summaries(spark, data_dir), first_day, last_day)
+
+
+def driver_drift(spark: SparkSession, data_dir: str, empty: float = drift.EMPTY_SHARE) -> DataFrame:
+    """Where drivers would gather by following their riders, against where requests come from."""
+    return drift.driver_shares(union_trips(spark, data_dir), empty)
+
+
+def trips_reported_twice(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
+    """Ride-hail rides that were reported more than once and count as more demand than there was."""
+    return repeats.reported_twice(scan_records(spark, data_dir, FHVHV), seconds)

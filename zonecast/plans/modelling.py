@@ -9,6 +9,7 @@ Spark driver.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from zonecast.operators import model as model_ops
 from zonecast.operators import scoring
 from zonecast.operators import weather as wx
 from zonecast.operators.cells import zone_cells
-from zonecast.operators.features import time_series_features
+from zonecast.operators.features import time_series_features, zone_order
+from zonecast.plans import trip_job
 from zonecast.plans.cells import trip_job_dir
 from zonecast.plans.features import latest_per_zone
 from zonecast.plans.trip_job import input_key
@@ -34,7 +36,7 @@ from zonecast.sources.files import files_digest
 from zonecast.sources.scenarios import scan_scenarios
 from zonecast.sources.trips import union_trips
 from zonecast.sources.weather import PAYLOAD_PATTERN
-from zonecast.storage import checkpoint, job_dir
+from zonecast.storage import checkpoint, is_complete, job_dir, write_parquet
 
 # Models of the walk-forward evaluation that are fitted at the same time.
 FOLDS_AT_ONCE = 4
@@ -129,11 +131,10 @@ def train_evaluate_surge_model(
     return metrics
 
 
-def _candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_rows(cells: DataFrame, weather: DataFrame) -> DataFrame:
     """Feature rows of every cell (labelled or not) with weather and hour features,
     restricted to rows with all nine features present."""
-    feats = time_series_features(zone_cells(union_trips(spark, data_dir)))
-    rows = wx.join_weather(feats, weather_to_quarter_hours(spark, data_dir))
+    rows = wx.join_weather(time_series_features(cells), weather)
     hour = hour_of(F.col("time_bin"))
     rows = rows.withColumns({"hour": hour, "hour_sin": hour_sin(hour), "hour_cos": hour_cos(hour)})
     return rows.dropna(subset=list(MODEL_FEATURES))
@@ -143,7 +144,8 @@ def next_bin_model_forecast(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Per zone, the saved model's forecast from its latest complete feature row."""
-    latest = latest_per_zone(_candidate_rows(spark, data_dir), as_of)
+    cells = zone_cells(union_trips(spark, data_dir))
+    latest = latest_per_zone(candidate_rows(cells, weather_to_quarter_hours(spark, data_dir)), as_of)
     scored = model_ops.predict(saved_model(spark, data_dir, cutoff), latest)
     return scored.select(
         "zone", "time_bin", "prediction",
@@ -167,6 +169,53 @@ def score_scenarios_with_model(
     )
 
 
+def known_by_month(rows: DataFrame, month: str) -> DataFrame:
+    """The rows that a model for ``month`` may learn from.
+
+    Both the row's bin and ``label_bin``, the bin that its label comes from, lie before the month.
+    """
+    start = F.lit(month).cast("timestamp_ntz")
+    return rows.where((F.col("time_bin") < start) & (F.col("label_bin") < start))
+
+
+BACKTEST_SCHEMA = "month DATE, zone BIGINT, time_bin TIMESTAMP_NTZ, train_rows BIGINT, target_der DOUBLE, prediction DOUBLE"
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Every forecast as it would have been made at the time.
+
+    Each calendar month with rows is forecast by a model of its own, fitted on what was
+    known before it began; months without earlier rows have no forecasts.  A month's forecasts are
+    written when its model is done, so a job that was stopped goes on with the months that are missing.
+    """
+    inputs = input_key(spark, data_dir), files_digest(spark, data_dir, PAYLOAD_PATTERN)
+    out = job_dir(spark, "backtest", trip_job_dir(spark, data_dir), *inputs, *sorted(settings.items()))
+    cells = trip_job.checkpoint_cells(spark, data_dir, trip_job_dir(spark, data_dir))
+    label_bins = cells.select("zone", "time_bin", F.lead("time_bin").over(zone_order()).alias("label_bin"))
+    # Written once, since every fit passes over its input many times.
+    rows = checkpoint(model_input_table(spark, data_dir).join(label_bins, ["zone", "time_bin"]))
+    months = sorted(r.month for r in rows.select(F.trunc("time_bin", "month").alias("month")).distinct().collect())  # 12 a year
+
+    def forecast(month: date) -> str | None:
+        path = f"{out}/{month}"
+        if is_complete(spark, path):
+            return path
+        train = known_by_month(rows, str(month))
+        known = train.count()
+        if not known:
+            return None
+        model = model_ops.fit_surge_model(train, **settings)
+        tested = model_ops.predict(model, rows.where(F.trunc("time_bin", "month") == F.lit(month)))
+        write_parquet(tested.select(
+            F.lit(month).alias("month"), "zone", "time_bin", F.lit(known).cast("bigint").alias("train_rows"), LABEL, "prediction"
+        ), path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=FOLDS_AT_ONCE) as pool:
+        done = [path for path in pool.map(forecast, months) if path]
+    return spark.read.schema(BACKTEST_SCHEMA).parquet(*done) if done else spark.createDataFrame([], BACKTEST_SCHEMA)
+
+
 def fold_bounds(rows: DataFrame) -> list[tuple[str, str]]:
     """Start and end of the test period of each fold.
 

@@ -15,6 +15,7 @@ with the same reader functions while it runs.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +25,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from zonecast.functions.surge import surge_level
 from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, utc_instant_to_ntz
 from zonecast.operators.cells import cell_counts, with_ratios
-from zonecast.operators.upsert import CellStore, refresh_features
+from zonecast.operators.upsert import CellStore, refresh_features, rows_of_groups, zone_groups_of
 from zonecast.settings import ALERT_DER
 from zonecast.sources.files import FILE_SCHEMA, read_tables
-from zonecast.sources.tables import LABELLED_COLUMNS, LABELLED_SCHEMA
+from zonecast.sources.tables import LABELLED_COLUMNS, LABELLED_SCHEMA, zone_group
 from zonecast.sources.trips import TRIP_SCHEMA, standardize_trips
-from zonecast.storage import is_complete, write_parquet
+from zonecast.storage import is_complete, write_parquet, written
 from zonecast.streaming.sources import trip_stream
 
 TRIP_TABLE_SCHEMA = (
@@ -116,6 +117,43 @@ def maintain_cells(
     return query or store
 
 
+def maintain_by_zone(
+    spark: SparkSession, data_dir: str, out_dir: str, derive: Callable[[DataFrame], DataFrame], schema: str,
+    interval: str | None = None, files_per_batch: int | None = None,
+) -> DataFrame | StreamingQuery:
+    """Keep a table current that ``derive`` makes from the cells, zone by zone.
+
+    Each micro-batch is merged into the cells; then the rows of the zones it touched are made anew and
+    replace their old ones.  So the table always equals ``derive`` over all cells, whatever came late
+    and wherever the job was stopped.  ``derive`` must work on each zone by itself and keep a ``zone``
+    column.  Zones are stored in groups; a row without a zone marks each group, so that one which has lost
+    all its rows is replaced too.
+    """
+    store = CellStore(spark, f"{out_dir}/store")
+    checkpoint_dir, path = f"{out_dir}/checkpoint", f"{out_dir}/rows"
+    stream_id: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not stream_id:
+            stream_id.append(query_id(spark, checkpoint_dir))
+        touched = store.merge(batch, f"stream {stream_id[0]} micro-batch {batch_id}")
+        cells = store.cells()
+        # Unknown after a stop between the merge and the end of its batch: then all zones are made anew.
+        groups = written(zone_groups_of(cells if touched is None else touched), "touched-groups")
+        rows = derive(rows_of_groups(cells, groups)).withColumn("zone_group", zone_group(F.col("zone")))
+        (rows.unionByName(groups, allowMissingColumns=True).repartition("zone_group").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("zone_group").parquet(path))
+
+    writer = trip_stream(spark, data_dir, files_per_batch=files_per_batch).writeStream.foreachBatch(merge)
+    return run(writer, checkpoint_dir, interval) or read_by_zone(spark, out_dir, schema)
+
+
+def read_by_zone(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The table that ``maintain_by_zone`` keeps in ``out_dir``; empty before the first batch."""
+    rows = read_tables(spark, out_dir, "rows", f"{schema}, zone_group INT")
+    return rows.where("zone IS NOT NULL").drop("zone_group")
+
+
 def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
     """The id Spark keeps for a streaming query in its checkpoint folder.
 

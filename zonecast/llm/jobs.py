@@ -71,13 +71,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """A third of all documents, which no model learns from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+    """A third of all documents, which no model learns from; documents without id aren't among them."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.Model:
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(toxicity.labelled_texts(documents, labels))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A linear classifier over the n-grams of a text's distinct words.  Each n-gram is
 scaled by its naive Bayes log-count ratio: how much more common it is in toxic
-texts.  Ratios come from all labelled texts, weights from a bounded sample.
+texts.  Both ratios and weights are learned from bounded samples of the labelled texts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.tables import exact_ids
+from zonecast.llm.tables import exact_ids, written
 
 # N-gram lengths, with a mark before and after each word, and hashed features.
 LENGTHS = (3, 4, 5, 6)
@@ -28,12 +28,13 @@ LEAST_RATIO = 1.0
 # Clean texts, with toxic ones in proportion, that every n-gram is taken to occur in besides.
 PRIOR_TEXTS = 10
 
-# Labelled texts that the weights are fitted on, at most.
+# Labelled texts that ratios are counted on, and weights fitted on, at most.
+LABELLED_ROWS = 40_000
 SAMPLE_ROWS = 8_000
 
 # Words remembered by a worker, and words and texts whose n-grams are held at a
 # time; they bound the memory of a task only.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 BATCH_WORDS = 50_000
 BATCH_TEXTS = 100
 
@@ -78,6 +79,17 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+    """``text`` and ``toxic`` of the documents that have a label, of ``rows`` labels at most.
+
+    Labels are chosen by a hash of ``doc_id``.  They are few, so they go to the documents and no text
+    is shuffled.  A document with several labels counts as toxic if one says so; repeated documents count each.
+    """
+    one = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = one.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(rows)
+    return written(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
+
+
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """A model of ``toxic`` (0 or 1) by ``text``; rows with another label are left out.
 

@@ -14,16 +14,18 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zonecast.llm.tables import written
-from zonecast.llm.token_counts import ChunkTable, in_batches
+from zonecast.llm.tables import exact_ids, written
+from zonecast.llm.token_counts import SPLIT, byte_letters, read_vocabulary
 
 # Fillings and branches looked at before the best plan so far is taken.
 SEARCH_STEPS = 50_000
@@ -32,28 +34,35 @@ Plan = list[tuple[tuple[int, ...], int]]  # the lengths in a sequence, and how m
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers, by the tokenizer itself."""
+    """Token ids of texts by a byte-level BPE vocabulary.
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.chunks = ChunkTable(self.encode)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    Its tokens have to be numbered in the order of their merges, as usual: then the id of
+    a pair's token tells which pair comes first, and no table of merges is needed.
+    """
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        special = [i for i, t in enumerate(texts) if any(s in t for s in self.specials)]
-        result = [b"".join(found) for found in self.chunks.of(["" if i in special else t for i, t in enumerate(texts)])]
-        for i, ids in zip(special, self.encode([texts[i] for i in special]), strict=True):
-            result[i] = ids
-        return result
+    def __init__(self, path: str) -> None:
+        spec = read_vocabulary(path)
+        ids = spec["model"]["vocab"]
+        merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        made = [ids[a + b] for a, b in merges]
+        if made != sorted(made):
+            raise ValueError(f"the tokens of {path} aren't numbered in the order of their merges")
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        codes = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ranks = {bytes(codes[c] for c in token): i for token, i in ids.items() if token not in special}
+        self.path = path
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for its split pattern
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """The encoder of a file, made once in each Python worker."""
+    """The encoder of a file, made once in each Python worker; it remembers no texts."""
     return Encoder(path)
 
 
@@ -173,26 +182,22 @@ def pack(documents: DataFrame, tokenizer: str, size: int = 1024, end: int = 2) -
     little-endian 32-bit numbers), ``sequence_id`` and ``offset`` (its place
     there; sequences have no gaps).
     """
-    last = np.array([end], "<u4").tobytes()
-
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, seen = encoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        encode, part, seen = encoder(tokenizer).ids, TaskContext.get().partitionId(), Counter()
         for frame in frames:
             rows = []
-            encoded = (ids for batch in in_batches(frame["text"].fillna("")) for ids in encode.ids(batch))
-            for doc_id, ids in zip(frame["doc_id"], encoded, strict=True):
-                ids += last
-                n = len(ids) // 4
-                bounds = [0, *range(n % size or size, n + 1, size)]
-                for k, (start, stop) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
+                ids = np.append(encode(text or ""), end).astype("<u4")
+                bounds = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
+                for k, (start, stop) in enumerate(pairwise(bounds)):
                     length = stop - start
-                    rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * stop]), part, seen[length]))
+                    rows.append((doc_id, k, start, length, zlib.crc32(ids[start:stop]), part, seen[length]))
                     seen[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
 
     rows = documents.select("doc_id", "text")
-    fields = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    pieces = written(rows.mapInPandas(cut, f"{fields}, part int, nth long"), "pieces")
+    fields = "doc_id string, piece int, start long, length long, ids_crc32 long"
+    pieces = written(exact_ids(rows).mapInPandas(cut, f"{fields}, part int, nth long"), "pieces")
 
     # A piece's number among all of its length: those in earlier parts, then its own.
     per_part = pieces.groupBy("length", "part").count()
@@ -210,7 +215,8 @@ def pack(documents: DataFrame, tokenizer: str, size: int = 1024, end: int = 2) -
             yield frame[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
 
     numbered = pieces.join(per_part.drop("count"), ["length", "part"])
-    return numbered.mapInPandas(place, f"{fields}, sequence_id long, offset long")
+    placed = numbered.mapInPandas(place, f"{fields}, sequence_id long, offset long")
+    return placed.withColumn("doc_id", placed["doc_id"].cast(rows.schema["doc_id"].dataType))
 
 
 # Room for a piece's number beside its length in one 64-bit key.

@@ -17,6 +17,8 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from zonecast.llm.tables import exact_ids
+
 # White space as the vocabulary's split pattern understands it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -25,12 +27,13 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # The public split pattern of byte-level vocabularies.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECE = regex.compile(SPLIT)
 
 # Characters handled at a time, and chunks remembered between them; both bound
 # the memory of a task and leave the counts as they are.
 BATCH_CHARS = 1_000_000
-CACHE_CHUNKS = 1_000_000
+CACHE_CHUNKS = 300_000
 
 UNRANKED = np.iinfo(np.int32).max
 
@@ -76,16 +79,23 @@ def _chunks(text: str) -> tuple[list[str], list[str]]:
     return CHUNK.findall(text), []
 
 
+def read_vocabulary(path: str) -> dict:
+    """A tokenizer file, if it is a plain byte-level BPE vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    before, model = spec["pre_tokenizer"] or {}, spec["model"]
+    plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+    if model["type"] != "BPE" or not plain or spec["normalizer"] or model.get("ignore_merges"):
+        raise ValueError(f"{path} isn't a plain byte-level BPE vocabulary")
+    return spec
+
+
 class MergeTable:
     """Pair ranks of a tokenizer file, and token counts by them."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        before, model = spec["pre_tokenizer"] or {}, spec["model"]
-        plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
-        if model["type"] != "BPE" or not plain or spec["normalizer"] or model.get("ignore_merges"):
-            raise ValueError(f"{path} isn't a plain byte-level BPE vocabulary")
+        spec = read_vocabulary(path)
+        model = spec["model"]
         ids = model["vocab"]
         self.specials = [t["content"] for t in spec["added_tokens"]]
         self.bytes = np.array([ids[c] for c in byte_letters()], np.int64)
@@ -95,7 +105,6 @@ class MergeTable:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.joined = np.array([ids[a + b] for a, b in pairs], np.int64)  # by rank
-        self.chunks = ChunkTable(self.learn)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left * self.width + right
@@ -135,12 +144,12 @@ class MergeTable:
         sizes = dict(zip(pieces, self.merged_sizes([p.encode("utf-8", "replace") for p in pieces]).tolist(), strict=True))
         return [sum(map(sizes.__getitem__, found)) for found in split]
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, texts: list[str], chunks: ChunkTable) -> list[int]:
         """The number of tokens of each text; a special string counts as one."""
         result = []
         special = re.compile("|".join(map(re.escape, self.specials)) or r"(?!)")
         parts = [special.split(text) if any(s in text for s in self.specials) else [text] for text in texts]
-        counts = iter(map(sum, self.chunks.of([p for found in parts for p in found])))
+        counts = iter(map(sum, chunks.of([p for found in parts for p in found])))
         for found in parts:
             result.append(sum(next(counts) for _ in found) + len(found) - 1)
         return result
@@ -175,12 +184,13 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = merge_table(tokenizer)
+        chunks = ChunkTable(table.learn)  # goes when the task ends
         for frame in frames:
             texts = frame["text"].fillna("")
             frame["n_bytes"] = [len(t.encode("utf-8", "replace")) for t in texts]
-            frame["n_tokens"] = [n for batch in in_batches(texts) for n in table.count(batch)]
+            frame["n_tokens"] = [n for batch in in_batches(texts) for n in table.count(batch, chunks)]
             yield frame[["doc_id", "n_bytes", "n_tokens"]]
 
     rows = documents.select("doc_id", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(counted, f"doc_id {kind}, n_bytes long, n_tokens long")
+    found = exact_ids(rows).mapInPandas(counted, "doc_id string, n_bytes long, n_tokens long")
+    return found.withColumn("doc_id", found["doc_id"].cast(rows.schema["doc_id"].dataType))

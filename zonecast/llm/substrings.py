@@ -26,19 +26,21 @@ COVERS = {1: (0,), 7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1
 # Multiplier of the rolling hash, odd so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15 | 1
 
-# Word hashes remembered by a worker; bounds its memory only.
-CACHE_WORDS = 500_000
+# Word hashes remembered by a task; bounds its memory only.
+CACHE_WORDS = 100_000
 
 
 class WordHashes(dict):
+    """Hashes of words.  Each task has its own, which goes when the task ends."""
+
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    return WordHashes()
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > CACHE_WORDS:
+            self.clear()
+        return np.array(list(map(self.__getitem__, words)), np.uint64)
 
 
 @lru_cache(maxsize=4)
@@ -48,13 +50,6 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    known = _word_hashes()
-    if len(known) > CACHE_WORDS:
-        known.clear()
-    return np.array(list(map(known.__getitem__, words)), np.uint64)
-
-
 def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of ``size`` words; equal runs have equal hashes anywhere."""
     n = len(hashes)
@@ -101,8 +96,9 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     docs = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"), "text", F.xxhash64("text").alias("text_hash"))
 
     def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for frame in frames:
-            found = [np.unique(anchors(hash_words(split_words(t)), window)[1]) for t in frame["text"]]
+            found = [np.unique(anchors(known.of(split_words(t)), window)[1]) for t in frame["text"]]
             yield pd.DataFrame({"anchor": np.concatenate(found), "rank": np.repeat(frame["rank"].to_numpy(), [len(f) for f in found])})
 
     marks = written(docs.select("rank", "text").mapInPandas(mark, "anchor long, rank long"), "anchors")
@@ -111,8 +107,9 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     near = written(shared.groupBy("rank").agg(F.collect_set("anchor").alias("anchors")), "anchored-documents")
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for frame in frames:
-            found = [_near_windows(hash_words(split_words(t)), a, window) for t, a in zip(frame["text"], frame["anchors"], strict=True)]
+            found = [_near_windows(known.of(split_words(t)), a, window) for t, a in zip(frame["text"], frame["anchors"], strict=True)]
             yield pd.DataFrame({"run": np.concatenate(found), "rank": np.repeat(frame["rank"].to_numpy(), [len(f) for f in found])})
 
     windows = written(docs.select("rank", "text").join(near, "rank").mapInPandas(whole, "run long, rank long"), "windows")
@@ -121,8 +118,9 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     repeats = written(repeats.groupBy("rank").agg(F.collect_set("run").alias("runs")), "repeats")
 
     def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for frame in frames:
-            rows = [_without(split_words(t), r, window) for t, r in zip(frame["text"], frame["runs"], strict=True)]
+            rows = [_without(split_words(t), r, window, known) for t, r in zip(frame["text"], frame["runs"], strict=True)]
             yield pd.concat([frame[["doc_id", "text_hash"]], pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"], index=frame.index)], axis=1)
 
     rows = docs.join(repeats, "rank", "left").select("doc_id", "text_hash", "text", "runs")
@@ -142,10 +140,10 @@ def _near_windows(hashes: np.ndarray, shared: np.ndarray, window: int) -> np.nda
     return np.unique(runs[np.cumsum(near)[: len(runs)] > 0])
 
 
-def _without(words: list[bytes], repeated: np.ndarray | None, window: int) -> tuple[int, int, str]:
+def _without(words: list[bytes], repeated: np.ndarray | None, window: int, known: WordHashes) -> tuple[int, int, str]:
     if repeated is None or not len(repeated):
         return len(words), 0, b" ".join(words).decode()
-    at = np.flatnonzero(np.isin(hash_runs(hash_words(words), window), repeated))
+    at = np.flatnonzero(np.isin(hash_runs(known.of(words), window), repeated))
     covered = np.zeros(len(words) + 1, np.int64)
     np.add.at(covered, at, 1)
     np.add.at(covered, at + window, -1)

@@ -367,3 +367,15 @@ def test_replayed_batch_brings_derived_tables_up_to_date(spark, tmp_path, monkey
             stream_jobs.maintain_cells(spark, landing, out, features=True)
     store = stream_jobs.maintain_cells(spark, landing, out, features=True)
     assert stream_jobs.read_features(spark, out).count() == store.cells().count() == 4
+
+
+def test_open_results_survive_a_rerun(spark, golden_dir, tmp_path):
+    out = str(tmp_path / "out")
+    first = tables.read_splits(spark, trip_job.run_trip_job(spark, golden_dir, out, CUTOFF))
+    trip_job.run_trip_job(spark, golden_dir, out, CUTOFF)
+    assert first.count() > 0
+
+
+def test_a_split_without_rows_is_written_empty(spark, golden_dir, tmp_path):
+    splits_dir = trip_job.run_trip_job(spark, golden_dir, str(tmp_path / "out"), "2030-01-01 00:00:00")
+    assert tables.read_split(spark, splits_dir, "test").count() == 0 < tables.read_split(spark, splits_dir, "train").count()

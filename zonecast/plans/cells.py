@@ -58,9 +58,8 @@ def supply_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and supply tables matched into cells, absent side 0."""
-    trips = _trips(spark, data_dir)
-    return cell_ops.join_demand_supply(cell_ops.demand_by_zone(trips), cell_ops.supply_by_zone(trips))
+    """Demand and supply matched into cells, absent side 0, from one scan of the trips."""
+    return cell_ops.cell_counts(_trips(spark, data_dir))
 
 
 def supply_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,11 +84,12 @@ def trips_to_labelled_splits(
 
 
 def write_splits(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Write train and test (replacing earlier output) and read both back."""
-    out = job_dir(spark, "write_splits", trip_job_dir(spark, data_dir))
-    cells = cell_ops.zone_cells(union_trips(spark, data_dir))
-    tables.write_splits(trip_job.labelled_rows(cells, cutoff), out)
-    return tables.read_splits(spark, out)
+    """Write the train and test datasets that later jobs read, and read both back.
+
+    Splits of changed inputs go to a folder of their own.
+    """
+    splits_dir = trip_job.run_trip_job(spark, data_dir, trip_job_dir(spark, data_dir), cutoff)
+    return tables.read_splits(spark, splits_dir)
 
 
 def read_splits(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -101,8 +102,8 @@ def read_splits(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 def trips_job_restart(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Rerun the trip job over its standing output folder and read the splits back.
 
-    A finished cells checkpoint of the same inputs is reused; the splits are
-    rewritten, replacing anything a stopped or earlier run left.
+    A finished cells checkpoint and finished splits of the same inputs are reused;
+    anything that a stopped run left is replaced.
     """
     splits_dir = trip_job.run_trip_job(spark, data_dir, trip_job_dir(spark, data_dir), cutoff)
     return tables.read_splits(spark, splits_dir)

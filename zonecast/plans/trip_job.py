@@ -10,9 +10,10 @@ Stages, each restartable:
    from a finished checkpoint and a different input never reuses it.
 3. From the written cells: per-zone features over all cells, the date split,
    and the dropping of unlabelled rows.
-4. Write train and test, each complete even without rows, into a folder keyed by the inputs and
-   parameters, replacing what an earlier attempt left there; readers check
-   Spark's commit marker, so they never use half-written splits.
+4. Write train and test, each complete even without rows, in one pass into a folder keyed by the
+   inputs and parameters, replacing what an unfinished attempt left there; readers check
+   Spark's commit marker, so they never use half-written splits.  Finished splits of the same
+   inputs are kept, so results that read them stay readable during and after a rerun.
 
 A stop at any point leaves either finished datasets or datasets without a
 commit marker; rerunning replaces the latter, so the end state equals one
@@ -107,7 +108,8 @@ def run_trip_job(
     if on_stage:
         on_stage("cells")
     splits_dir = splits_path(out_dir, run_key(spark, data_dir, cutoff, supply_time))
-    write_splits(labelled_rows(cells, cutoff), splits_dir)
+    if not splits_complete(spark, splits_dir):
+        write_splits(labelled_rows(cells, cutoff), splits_dir)
     if on_stage:
         on_stage("splits")
     for row in split_report(spark, splits_dir).collect():

@@ -12,6 +12,7 @@ write finished; a split without rows reads as empty.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,20 +62,17 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELLS_SCHEMA).parquet(path)
 
 
-def _grouped_write(rows: DataFrame, path: str, groups_only: bool) -> None:
-    """Write ``rows`` partitioned by zone group, sorted by zone and time.
+def _grouped_write(rows: DataFrame, path: str, groups_only: bool, by: tuple[str, ...] = ()) -> None:
+    """Write ``rows`` partitioned by ``by`` and zone group, sorted by zone and time.
 
     The sort starts with the partition columns, so Spark's writer keeps it.
     With ``groups_only`` only the partitions present in ``rows`` are replaced.
+    Rows come from a window over each zone, so a zone's series is in one task
+    already (and goes to one file per partition folder) without another shuffle.
     """
     grouped = rows.withColumn("zone_group", zone_group(F.col("zone")))
-    # Shuffle by zone, not by group: each zone's series stays in one task (and
-    # so one file per partition folder), while the zones of one group spread
-    # over many tasks, so a busy zone does not drag its whole group along.
-    laid_out = grouped.repartition("zone").sortWithinPartitions(
-        "zone_group", "zone", "time_bin"
-    )
-    writer = laid_out.write.mode("overwrite").partitionBy("zone_group")
+    laid_out = grouped.sortWithinPartitions(*by, "zone_group", "zone", "time_bin")
+    writer = laid_out.write.mode("overwrite").partitionBy(*by, "zone_group")
     if groups_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -91,14 +89,27 @@ def write_split(rows: DataFrame, path: str, zones_only: bool = False) -> None:
 
 
 def write_splits(labelled: DataFrame, splits_dir: str, groups_only: bool = False) -> None:
-    """Write the train and test rows of ``labelled``, each as a dataset of its own.
+    """Write the train and test rows of ``labelled``, in one pass over them.
 
     Earlier output is replaced, so a smaller rerun leaves no stale rows, and a
     split without rows is written empty.  With ``groups_only`` only the zone
     groups present in ``labelled`` are replaced.
     """
+    _grouped_write(labelled.select("split", *LABELLED_COLUMNS), splits_dir, groups_only, by=("split",))
     for split in SPLITS:
-        write_split(labelled.where(F.col("split") == split), split_path(splits_dir, split), groups_only)
+        if not _exists(labelled.sparkSession, split_path(splits_dir, split)):
+            write_split(labelled.limit(0), split_path(splits_dir, split))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when the folder ``path`` is there; only its listing is read."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def split_path(splits_dir: str, split: str) -> str:
@@ -107,7 +118,7 @@ def split_path(splits_dir: str, split: str) -> str:
 
 def splits_complete(spark: SparkSession, splits_dir: str) -> bool:
     """True when both splits were written to the end."""
-    return all(is_complete(spark, split_path(splits_dir, split)) for split in SPLITS)
+    return is_complete(spark, splits_dir) and all(_exists(spark, split_path(splits_dir, split)) for split in SPLITS)
 
 
 def read_split(spark: SparkSession, splits_dir: str, split: str) -> DataFrame:
@@ -115,7 +126,7 @@ def read_split(spark: SparkSession, splits_dir: str, split: str) -> DataFrame:
     if split not in SPLITS:
         raise ValueError(f"split must be one of {SPLITS}, not {split!r}")
     path = split_path(splits_dir, split)
-    if not is_complete(spark, path):
+    if not (is_complete(spark, splits_dir) and _exists(spark, path)):
         raise MissingDatasetError(
             f"{split} dataset not found under {splits_dir} (or its write did not finish); "
             f"run {TRIP_JOB} first"

@@ -21,7 +21,7 @@ _SUBDIR = "zonecast"
 
 # Version of the on-disk layout of job outputs; part of every job folder's
 # key, so outputs written in an older layout are never mistaken for current.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -39,9 +39,6 @@ def select_features(columns: list[str]) -> list[str]:
 
 def split_counts(df: DataFrame) -> DataFrame:
     """Rows per split, with both splits present even when one is empty."""
-    spark = df.sparkSession
-    names = spark.createDataFrame([(s,) for s in SPLITS], "split STRING")
-    counts = df.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
-    return names.join(counts, "split", "left").select(
-        "split", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    counts = df.agg(*(F.count_if(F.col("split") == split).alias(split) for split in SPLITS))
+    rows = (F.struct(F.lit(split).alias("split"), F.col(split).alias("rows")) for split in SPLITS)
+    return counts.select(F.inline(F.array(*rows)))

@@ -288,7 +288,8 @@ def test_a_stray_pickup_time_closes_no_bins(spark, tmp_path):
         os.utime(path, (stamp, stamp))
     cells = stream_jobs.watermarked_cells(spark, landing, out, lateness="2 hours", files_per_batch=1)
     # The newest pickup is at 17:00, so the bins that end by 15:00 are closed.
-    assert {(r.time_bin.hour, r.zone) for r in cells.collect()} == {(hour, zone) for hour in range(8, 15) for zone in (1, 2)}
+    # The strange one has cells of its own.
+    assert {(r.time_bin.hour, r.zone) for r in cells.collect()} == {(hour, zone) for hour in range(8, 15) for zone in (1, 2)} | {(0, 3), (0, 4)}
     assert [(r.pickup_zone, r.dropoff_zone) for r in stream_jobs.read_strays(spark, out).collect()] == [(3, 4)]
 
 
@@ -303,10 +304,36 @@ def test_watermarked_cells_of_any_period(spark, tmp_path):
     write_trips(spark, landing, "yellow", rows, name="yellow_tripdata_1")
     cells = stream_jobs.watermarked_cells(spark, landing, out)
     got = {(str(r.time_bin), r.zone) for r in cells.collect()}
-    assert got == {(f"{day} {hour:02}:00:00", zone) for day in days for hour in range(8, 18) for zone in (1, 2)}
+    strange = {(f"{year}-01-01 00:00:00", zone) for year in (2002, 2031) for zone in (3, 4)}
+    assert got == {(f"{day} {hour:02}:00:00", zone) for day in days for hour in range(8, 18) for zone in (1, 2)} | strange
     assert {r.pickup_ts.year for r in stream_jobs.read_strays(spark, out).collect()} == {2002, 2031}
 
 
+def test_a_quiet_month_before_busy_days_is_counted(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "watermarked")
+    os.makedirs(landing)
+
+    def day(date: str, trips: int) -> list[tuple]:
+        times = [f"{date} {8 + i % 12:02}:{i * 7 % 60:02}:00" for i in range(trips)]
+        return [(t, t, 1, None) for t in times]
+
+    def counted() -> int:
+        """Trips in cells or in bins that are still open."""
+        cells = stream_jobs.watermarked_cells(spark, landing, out)
+        last = cells.agg(F.max("time_bin")).first()[0]
+        open_bins = zone_cells(union_trips(spark, landing)).where(F.col("time_bin") > F.lit(last))
+        return sum(df.agg(F.sum("demand")).first()[0] or 0 for df in (cells, open_bins))
+
+    quiet = [trip for d in range(1, 31) for trip in day(f"2025-04-{d:02}", 20)]
+    busy = [trip for d in range(12, 15) for trip in day(f"2025-05-{d:02}", 2000)]
+    write_trips(spark, landing, "yellow", quiet + busy, name="yellow_tripdata_1")
+    assert counted() == len(quiet + busy)
+    # After a restart more files show further days.
+    more = [trip for d in range(15, 17) for trip in day(f"2025-05-{d:02}", 2000)] + day("2025-04-02", 5)
+    write_trips(spark, landing, "yellow", more, name="yellow_tripdata_2")
+    assert counted() == len(quiet + busy + more)
+
+
 def test_continuous_mode_returns_a_running_query(spark, tmp_path):
     landing = str(tmp_path / "landing")
     out = str(tmp_path / "continuous")

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonecast.functions.surge import surge_level
 from zonecast.functions.time import BIN_INTERVAL, as_utc_instant, utc_instant_to_ntz
-from zonecast.operators.cells import cell_counts, with_ratios
+from zonecast.operators.cells import cell_counts, with_ratios, with_surge_level
 from zonecast.operators.upsert import CellStore, refresh_features, rows_of_groups, zone_groups_of
 from zonecast.settings import ALERT_DER
 from zonecast.sources.files import FILE_SCHEMA, read_tables
@@ -285,7 +285,7 @@ def watermarked_cells(
     time seen are dropped, which bounds the aggregation state.
 
     Each bin is written once, when it closes (append mode into a file sink),
-    with its demand, supply, ratios and surge level.  As in all Spark
+    with its demand and supply.  As in all Spark
     stateful operators, a record is dropped once it is older than the
     watermark of the previous micro-batch.
 
@@ -294,7 +294,9 @@ def watermarked_cells(
     have landed by the start (``stray_hours``), whatever period those cover; of
     records that land later, those a day or more ahead of the present are stray.
     Such records are kept in a table of their own (``read_strays``), written by
-    a second query with the same trigger.
+    a second query with the same trigger.  ``read_closed_cells`` counts them and adds
+    them to the cells, so a time that only seemed strange, such as a quiet month's, is
+    in the result all the same.
     """
     strange, served_until = stray_hours(standardize_trips(spark, data_dir))
     hour = _hour(F.col("pickup_ts"))
@@ -315,21 +317,18 @@ def watermarked_cells(
     closed = contributions.groupBy(F.window("event_time", BIN_INTERVAL), "zone").agg(
         F.sum("d").alias("demand"), F.sum("s").alias("supply")
     )
-    cells = with_ratios(closed.select(
-        utc_instant_to_ntz(F.col("window.start")).alias("time_bin"), "zone", "demand", "supply"
-    ))
-    cells = cells.withColumn("surge_level", surge_level(F.col("der")))
+    cells = closed.select(utc_instant_to_ntz(F.col("window.start")).alias("time_bin"), "zone", "demand", "supply")
     writer = cells.writeStream.format("parquet").option("path", f"{out_dir}/cells").outputMode("append")
-    query = run(writer, f"{out_dir}/checkpoint", interval)
-    if query:
-        return query
-    schema = (
-        "time_bin TIMESTAMP_NTZ, zone BIGINT, demand BIGINT, supply BIGINT, "
-        "supply_elasticity DOUBLE, der DOUBLE, surge_level STRING"
-    )
-    return spark.read.schema(schema).parquet(f"{out_dir}/cells")
+    return run(writer, f"{out_dir}/checkpoint", interval) or read_closed_cells(spark, out_dir)
+
+
+def read_closed_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cells that ``watermarked_cells`` has closed, and those of the records it set aside."""
+    counts = spark.read.schema("time_bin TIMESTAMP_NTZ, zone BIGINT, demand BIGINT, supply BIGINT").parquet(f"{out_dir}/cells")
+    both = counts.unionByName(cell_counts(read_strays(spark, out_dir))).groupBy("time_bin", "zone")
+    return with_surge_level(with_ratios(both.agg(F.sum("demand").alias("demand"), F.sum("supply").alias("supply"))))
 
 
 def read_strays(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records that ``watermarked_cells`` kept out of the cells for their pickup time."""
+    """Records that ``watermarked_cells`` kept out of the stream's cells for their pickup time."""
     return spark.read.schema(TRIP_SCHEMA).parquet(f"{out_dir}/strays")

@@ -22,6 +22,8 @@ def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if value is np.ma.masked:  # a null in a list
+        return None
     if isinstance(value, (np.ndarray, list, tuple)):
         return tuple(_norm(v) for v in value)
     if value is None or value is pd.NA or value is pd.NaT:

@@ -72,3 +72,10 @@ def test_each_row_after_the_first_half_month_is_tested_once(spark, data_root):
     rows = model_input_table(spark, folder)
     assert folds[0].train_rows == rows.where("time_bin < '2025-01-15'").count()
     assert folds[0].train_rows + sum(r.test_rows for r in folds) == rows.count()
+
+
+def test_both_clocks_are_tested_on_the_same_rows(spark, data_root):
+    found = {r.weather_clock: r for r in modelling.local_weather_model_test(spark, f"{data_root}/sf0.001", CUTOFF, trees=2, depth=2).collect()}
+    utc, local = found["utc"], found["local"]
+    assert (utc.train_rows, utc.test_rows) == (local.train_rows, local.test_rows) and utc.test_rows > 0
+    assert math.isfinite(utc.mae) and math.isfinite(local.mae) and utc.mae != local.mae

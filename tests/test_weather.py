@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 
 from zonecast.operators import weather as wx
+from zonecast.plans import weather as jobs
 from zonecast.sources.weather import PAYLOAD_SCHEMA
 
 START = 1735689600  # 2025-01-01 00:00 UTC
@@ -111,6 +113,41 @@ def test_json_payloads_give_the_same_series(spark, data_root, tmp_path):
     scan_payloads(spark, f"{data_root}/sf0.001").coalesce(1).write.json(staged)
     part = next(f for f in os.listdir(staged) if f.endswith(".json"))
     shutil.copy(os.path.join(staged, part), os.path.join(folder, "weather_payloads_2025.json"))
-    from_json = wx.weather_series(scan_payloads(spark, folder, fmt="json"))
+    from_json = wx.weather_series(scan_payloads(spark, folder))
     from_parquet = wx.weather_series(scan_payloads(spark, f"{data_root}/sf0.001"))
     assert sorted(from_json.collect()) == sorted(from_parquet.collect())
+
+
+def test_responses_of_every_layout_go_to_the_archive_once(spark, tmp_path):
+    day = 1735689600  # 2025-01-01
+
+    def saved(start: int, temp: list, precip: list) -> dict:
+        return {"start_s": start, "end_s": start + 86400, "latitude": 40.7, "longitude": None, "temperature_2m": temp, "precipitation": precip}
+
+    first, second, third = saved(day, [1.0, None], [0.0, 0.5]), saved(day + 86400, [2.0], [0.0]), saved(day + 172800, [3.0], [0.0])
+    folder = str(tmp_path)
+    (tmp_path / "weather_payloads_lines.json").write_text("\n".join(json.dumps(r) for r in (first, second, saved(day, [1.0], []))) + "\n")
+    (tmp_path / "weather_payloads_indented.json").write_text(json.dumps(first, indent=2) + "\n" + json.dumps(third, indent=4) + "\n{\n \"start_s\": 1,\n")
+    schema = "start_s BIGINT, end_s BIGINT, latitude DOUBLE, longitude DOUBLE, temperature_2m ARRAY<DOUBLE>, precipitation ARRAY<DOUBLE>"
+    rows = [tuple(r.values()) for r in (second, second)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/weather_payloads_1.parquet")
+
+    def archived() -> list[tuple]:
+        return sorted((r.start_s, *r.temperature_2m) for r in jobs.weather_archive(spark, folder).collect())
+
+    assert archived() == archived() == [(day, 1.0, None), (day + 86400, 2.0), (day + 172800, 3.0)]
+    assert sorted(r.reason for r in jobs.weather_quarantine(spark, folder).collect()) == ["length_mismatch", "unreadable"]
+    series = [jobs.weather_to_quarter_hours(spark, source).collect() for source in (folder, jobs.weather_archive_dir(spark, folder))]
+    assert sorted(series[0]) == sorted(series[1]) and len(series[0]) > 0
+
+    spark.createDataFrame([tuple(saved(day + 259200, [4.0], [0.0]).values()), rows[0]], schema).write.parquet(f"{folder}/weather_payloads_2.parquet")
+    assert len(archived()) == 4
+
+
+def test_stamps_of_a_long_response_are_exact(spark):
+    hours = 24 * 366 + 7
+    response = (1704067200, 1704067200 + 86400 * 366, 0.0, 0.0, [0.0] * hours, [0.0] * hours)
+    schema = "start_s BIGINT, end_s BIGINT, latitude DOUBLE, longitude DOUBLE, temperature_2m ARRAY<DOUBLE>, precipitation ARRAY<DOUBLE>"
+    found = wx.readings(spark.createDataFrame([response], schema)).select("position", "reading_ts").collect()
+    start = datetime(2024, 1, 1)
+    assert all(r.reading_ts == start + timedelta(microseconds=r.position * 86400 * 366 * 1_000_000 // hours) for r in found)

@@ -36,6 +36,11 @@ AXES = ("even", "inclusive")
 PROBLEMS = ("bad_period", "empty", "length_mismatch")
 
 
+def _whole(value: Column, by: Column) -> Column:
+    """Division of whole numbers without a detour through doubles."""
+    return F.call_function("div", value, by)
+
+
 def payload_problem(payloads: DataFrame) -> Column:
     """Why a response cannot be unpacked, or null when it can.
 
@@ -68,7 +73,7 @@ def accepted(payloads: DataFrame) -> DataFrame:
 def time_axis(payloads: DataFrame) -> DataFrame:
     """Per distinct accepted response: n, the step in microseconds, first and last stamp."""
     n = F.size("temperature_2m")
-    step_us = F.floor((F.col("end_s") - F.col("start_s")) * F.lit(1_000_000) / n).cast("bigint")
+    step_us = _whole((F.col("end_s") - F.col("start_s")) * F.lit(1_000_000), n)
     first = micros_to_ntz(F.col("start_s") * F.lit(1_000_000))
     df = accepted(payloads).select("start_s", "end_s", n.alias("n"), step_us.alias("step_us"))
     df = df.dropDuplicates(["start_s", "end_s", "n"])
@@ -96,10 +101,10 @@ def readings(payloads: DataFrame, axis: str = "even") -> DataFrame:
     span_us = (F.col("end_s") - F.col("start_s")) * F.lit(1_000_000)
     pos = F.col("position").cast("bigint")
     if axis == "even":
-        offset_us = F.floor(pos * span_us / F.col("n"))
+        offset_us = _whole(pos * span_us, F.col("n"))
     else:
         offset_us = F.when(F.col("n") == 1, F.lit(0)).otherwise(
-            F.floor(pos * span_us / (F.col("n") - 1))
+            _whole(pos * span_us, F.col("n") - 1)
         )
     stamp = micros_to_ntz(F.col("start_s") * F.lit(1_000_000) + offset_us.cast("bigint"))
     return rows.select(

@@ -36,8 +36,8 @@ def rain_effect_by_hour(spark: SparkSession, data_dir: str, time_zone: str = CIT
 def weather_days_to_fetch(
     spark: SparkSession, data_dir: str, first_day: str = "2025-01-01", last_day: str = "2025-03-31"
 ) -> DataFrame:
-    """Days whose weather must be fetched again, over responses saved as Parquet and as JSON lines."""
-    payloads = scan_payloads(spark, data_dir).unionByName(scan_payloads(spark, data_dir, "json"))
+    """Days whose weather must be fetched again, over responses saved in any layout."""
+    payloads = scan_payloads(spark, data_dir)
     return fleet.incomplete_weather_days(
         wx.readings(payloads), wx.quarantine(payloads), zone_imbalance_cells(spark, data_dir), first_day, last_day
     )

@@ -31,11 +31,10 @@ from zonecast.plans.weather import (
     weather_to_quarter_hours,
     with_weather,
 )
-from zonecast.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, FACTOR_NAMES, LABEL, MODEL_FEATURES
-from zonecast.sources.files import files_digest
+from zonecast.settings import CITY_TIME_ZONE, DEFAULT_AS_OF, DEFAULT_CUTOFF, FACTOR_NAMES, LABEL, MODEL_FEATURES
 from zonecast.sources.scenarios import scan_scenarios
 from zonecast.sources.trips import union_trips
-from zonecast.sources.weather import PAYLOAD_PATTERN
+from zonecast.sources.weather import responses_key
 from zonecast.storage import checkpoint, is_complete, job_dir, write_parquet
 
 # Models of the walk-forward evaluation that are fitted at the same time.
@@ -44,7 +43,7 @@ FOLDS_AT_ONCE = 4
 
 def model_path(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> str:
     """Where the surge model for these inputs and this cutoff is saved."""
-    inputs = input_key(spark, data_dir), files_digest(spark, data_dir, PAYLOAD_PATTERN)
+    inputs = input_key(spark, data_dir), responses_key(spark, data_dir)
     return job_dir(spark, "surge_model", trip_job_dir(spark, data_dir), cutoff, *inputs)
 
 
@@ -169,6 +168,28 @@ def score_scenarios_with_model(
     )
 
 
+def local_weather_model_test(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, time_zone: str = CITY_TIME_ZONE, **settings
+) -> DataFrame:
+    """Whether forecasts are better with weather matched to trips by local time than by UTC.
+
+    Two models are fitted and tested on the same rows, those complete under both.
+    """
+    key = ["split", "zone", "time_bin"]
+    rows = {clock: complete_rows(with_weather(spark, data_dir, cutoff, zone)) for clock, zone in (("utc", None), ("local", time_zone))}
+    shared = checkpoint(rows["utc"].select(*key).join(rows["local"].select(*key), key))
+    results = []
+    for clock, complete in rows.items():
+        used = checkpoint(complete.join(shared, key, "left_semi"))
+        train, test = (used.where(F.col("split") == split) for split in ("train", "test"))
+        count = train.count()
+        if count == 0:
+            raise ValueError("the train split has no rows that are complete under both clocks")
+        scored = model_ops.predict(model_ops.fit_surge_model(train, **settings), test)
+        results.append((clock, count, *model_ops.mean_absolute_error(scored).first()))
+    return spark.createDataFrame(results, "weather_clock STRING, train_rows BIGINT, test_rows BIGINT, mae DOUBLE")
+
+
 def known_by_month(rows: DataFrame, month: str) -> DataFrame:
     """The rows that a model for ``month`` may learn from.
 
@@ -188,7 +209,7 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, **settings) -> DataFr
     known before it began; months without earlier rows have no forecasts.  A month's forecasts are
     written when its model is done, so a job that was stopped goes on with the months that are missing.
     """
-    inputs = input_key(spark, data_dir), files_digest(spark, data_dir, PAYLOAD_PATTERN)
+    inputs = input_key(spark, data_dir), responses_key(spark, data_dir)
     out = job_dir(spark, "backtest", trip_job_dir(spark, data_dir), *inputs, *sorted(settings.items()))
     cells = trip_job.checkpoint_cells(spark, data_dir, trip_job_dir(spark, data_dir))
     label_bins = cells.select("zone", "time_bin", F.lead("time_bin").over(zone_order()).alias("label_bin"))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.time import hour_cos, hour_of, hour_sin
 from zonecast.operators import weather as wx
+from zonecast.plans.cells import trip_job_dir
 from zonecast.plans.features import labelled_sql, read_splits
 from zonecast.settings import CITY_TIME_ZONE, DEFAULT_CUTOFF, LABEL, MODEL_FEATURES
-from zonecast.sources.weather import scan_payloads
+from zonecast.sources.weather import json_documents, scan_payloads
+from zonecast.storage import checkpoint, job_dir
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +32,29 @@ def weather_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses held back because they cannot be unpacked, with the reason."""
-    return wx.quarantine(_payloads(spark, data_dir))
+    """Responses held back because they cannot be unpacked, with the reason, unreadable documents included."""
+    unread = json_documents(spark, data_dir).where("NOT readable").select(
+        "start_s", "end_s", F.size("temperature_2m").alias("temp_len"), F.size("precipitation").alias("precip_len"), F.lit("unreadable").alias("reason")
+    )
+    return wx.quarantine(_payloads(spark, data_dir)).unionByName(unread)
+
+
+def weather_archive_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the weather archive of ``data_dir``.  Every weather job can read it in place of ``data_dir``."""
+    return job_dir(spark, "weather_archive", trip_job_dir(spark, data_dir))
+
+
+def weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect every distinct response that can be unpacked in one table.
+
+    Running it again adds only responses that aren't there yet.  Rejected responses and
+    unreadable documents stay out; ``weather_quarantine`` lists them.
+    """
+    folder = weather_archive_dir(spark, data_dir)
+    new = checkpoint(wx.accepted(_payloads(spark, data_dir)).subtract(_payloads(spark, folder)))
+    if not new.isEmpty():
+        new.write.mode("append").parquet(f"{folder}/weather_payloads.parquet")
+    return _payloads(spark, folder)
 
 
 def upsample_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +83,15 @@ def _labelled(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
     return read_splits(spark, data_dir, cutoff)
 
 
-def with_weather(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Labelled rows with their bin's weather and hour features."""
-    rows = wx.join_weather(_labelled(spark, data_dir, cutoff), weather_to_quarter_hours(spark, data_dir))
+def with_weather(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, time_zone: str | None = None
+) -> DataFrame:
+    """Labelled rows with their bin's weather and hour features.
+
+    Weather is matched by its UTC time, or by local time if a ``time_zone`` is given.
+    """
+    series = weather_local_time(spark, data_dir, time_zone) if time_zone else weather_to_quarter_hours(spark, data_dir)
+    rows = wx.join_weather(_labelled(spark, data_dir, cutoff), series)
     hour = hour_of(F.col("time_bin"))
     return rows.withColumns({
         "hour": hour, "hour_sin": hour_sin(hour), "hour_cos": hour_cos(hour),
@@ -142,6 +171,11 @@ def incomplete_rows_report(
 # return; the tests compare the jobs with it.
 
 
+WEATHER_ARCHIVE_SQL = """
+SELECT DISTINCT start_s, end_s, latitude, longitude, temperature_2m, precipitation FROM weather_payloads
+WHERE end_s > start_s AND len(temperature_2m) > 0 AND len(temperature_2m) = len(precipitation)"""
+
+
 def readings_sql(axis: str = "even") -> str:
     """CTE chain ending in ``readings`` (start_s, position, reading_ts, temp, precip)."""
     if axis == "even":

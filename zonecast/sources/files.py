@@ -15,11 +15,11 @@ FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content B
 
 
 def read_tables(
-    spark: SparkSession, data_dir: str, pattern: str, schema: str, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, pattern: str, schema: str, fmt: str = "parquet", **options: str
 ) -> DataFrame:
     """All rows of the tables in ``data_dir`` that match; empty when none does."""
     try:
-        return spark.read.schema(schema).format(fmt).load(table_glob(data_dir, pattern))
+        return spark.read.schema(schema).format(fmt).options(**options).load(table_glob(data_dir, pattern))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -131,10 +131,10 @@ def test_backlog_merged_at_once_equals_file_by_file(spark, tmp_path):
     together = CellStore(spark, str(tmp_path / "together"))
     upserts.merge_landed_files(spark, landing, together)
     one_by_one = CellStore(spark, str(tmp_path / "one_by_one"))
-    from zonecast.sources.trips import landed_files, read_trip_file
+    from zonecast.sources.trips import landed_files, read_trip_files
 
     for family, path in landed_files(spark, landing):
-        one_by_one.merge(read_trip_file(spark, family, path), path)
+        one_by_one.merge(read_trip_files(spark, family, [path]).drop("source_name"), path)
     assert sorted(together.cells().collect()) == sorted(one_by_one.cells().collect())
     # The file-by-file store recognises the files the backlog merge recorded.
     assert all(together.is_merged(path) for _, path in landed_files(spark, landing))
@@ -406,3 +406,18 @@ def test_open_results_survive_a_rerun(spark, golden_dir, tmp_path):
 def test_a_split_without_rows_is_written_empty(spark, golden_dir, tmp_path):
     splits_dir = trip_job.run_trip_job(spark, golden_dir, str(tmp_path / "out"), "2030-01-01 00:00:00")
     assert tables.read_split(spark, splits_dir, "test").count() == 0 < tables.read_split(spark, splits_dir, "train").count()
+
+
+def test_a_backlog_of_files_is_one_scan_per_family(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    for n in range(12):
+        write_trips(spark, folder, "yellow", [("2025-01-05 10:00:00", "2025-01-05 10:20:00", 1, n)], name=f"yellow_tripdata_{n} x")
+    merged = []
+    merge = CellStore.merge_sources
+    monkeypatch.setattr(CellStore, "merge_sources", lambda self, trips, names: merged.append((trips, names)) or merge(self, trips, names))
+    store = CellStore(spark, f"{folder}/store")
+    assert upserts.merge_landed_files(spark, folder, store) is not None
+    (trips, names), = merged
+    assert len(names) == 12 and trips._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert store.cells().agg(F.sum("demand")).first()[0] == 12
+    assert upserts.merge_landed_files(spark, folder, store) is None

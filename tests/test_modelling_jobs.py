@@ -55,6 +55,8 @@ def test_reports_on_the_saved_model(spark, trained):
     assert hits and all(r.flagged <= r.with_forecast <= r.episodes for r in hits)
     signals = fleet.driver_signals(spark, folder, cutoff=CUTOFF)
     assert signals.where("prediction < 1.5 OR zone IN (264, 265) OR travel_s > 900").count() == 0
+    sent = fleet.driver_assignment(spark, folder, cutoff=CUTOFF)
+    assert sent.select("zone", "time_bin").distinct().count() == signals.count() and sent.where("drivers > wanted").count() == 0
     inputs = fleet.model_input_importance(spark, folder, cutoff=CUTOFF).collect()
     assert len(inputs) == 8 and all(math.isclose(r.mae, metrics.mae) for r in inputs)
 

@@ -3,9 +3,7 @@ labelled splits equal to a full rebuild, as functions of (spark, data_dir).
 
 Each landed trip file is one batch with its own delta; a file already merged
 is skipped, so rerunning the job after new files land merges only the new
-ones.  ``cells_upsert`` merges a backlog of new files in one pass;
-``features_refresh_after_upsert`` merges them one at a time, in file-name
-order, refreshing the splits after each.
+ones.  A backlog of new files is merged in one pass, with one scan per family.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from zonecast.plans.cells import ZONE_IMBALANCE_CELLS_SQL, trip_job_dir
 from zonecast.plans.features import TRIPS_TO_LABELLED_SPLITS_SQL
 from zonecast.settings import DEFAULT_CUTOFF
 from zonecast.sources import tables
-from zonecast.sources.trips import landed_files, read_trip_file
+from zonecast.sources.trips import landed_files, read_trip_files
 from zonecast.storage import is_complete, job_dir
 
 
@@ -35,12 +33,9 @@ def merge_landed_files(spark: SparkSession, data_dir: str, store: CellStore) ->
     new = [(family, path) for family, path in landed_files(spark, data_dir) if path not in merged]
     if not new:
         return None
-    frames = [
-        read_trip_file(spark, family, path).withColumn("source_name", F.lit(path))
-        for family, path in new
-    ]
-    trips = reduce(DataFrame.unionByName, frames)
-    return store.merge_sources(trips, [path for _, path in new])
+    families = sorted({family for family, _ in new})
+    frames = [read_trip_files(spark, family, [path for f, path in new if f == family]) for family in families]
+    return store.merge_sources(reduce(DataFrame.unionByName, frames), [path for _, path in new])
 
 
 def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,26 +68,22 @@ def _read_state(spark: SparkSession, root: str) -> str | None:
 def features_refresh_after_upsert(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge each landed trip file as its own batch and, after each, rewrite
-    only the split rows of the zones it touched; returns the refreshed splits.
+    """Merge the landed trip files, then rewrite only the split rows of the zones
+    they touched; returns the refreshed splits.
 
-    A state marker records how many batches the splits reflect.  It is set to
+    A state marker records how many files the splits reflect.  It is set to
     "refreshing" before the splits change, so a stop between a merge and its
     refresh is repaired by a full rewrite on the next run.
     """
     root = job_dir(spark, "features_refresh", trip_job_dir(spark, data_dir), cutoff)
     store = CellStore(spark, f"{root}/store")
     splits_dir = f"{root}/splits"
-    for family, path in landed_files(spark, data_dir):
-        state = _read_state(spark, root)
-        zones = store.merge(read_trip_file(spark, family, path), path)
-        merged = store.merged().count()
-        if zones is None and state == str(merged) and tables.splits_complete(spark, splits_dir):
-            continue
-        full = zones is None or state != str(merged - 1) or not tables.splits_complete(spark, splits_dir)
+    current = _read_state(spark, root) == str(store.merged().count()) and tables.splits_complete(spark, splits_dir)
+    zones = merge_landed_files(spark, data_dir, store)
+    if zones is not None or not current:
         _write_state(spark, root, "refreshing")
-        refresh_splits(store.cells(), splits_dir, None if full else zones, cutoff)
-        _write_state(spark, root, str(merged))
+        refresh_splits(store.cells(), splits_dir, zones if current else None, cutoff)
+        _write_state(spark, root, str(store.merged().count()))
     return tables.read_splits(spark, splits_dir)
 
 

@@ -11,8 +11,9 @@ lets the Parquet scan read only the four columns the jobs use.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.sources.files import read_tables
@@ -64,8 +65,8 @@ def scan_fhvhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_family(spark, data_dir, FHVHV)
 
 
-def standardize(df: DataFrame, family: str, with_family: bool = True) -> DataFrame:
-    """Rename a family's columns to the common trip schema; values pass unchanged."""
+def standardize(df: DataFrame, family: str, with_family: bool = True, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Rename a family's columns to the common trip schema; values pass unchanged, columns to ``keep`` follow."""
     pickup, dropoff = FAMILIES[family][2]
     cols = [
         F.col(pickup).alias("pickup_ts"),
@@ -75,7 +76,7 @@ def standardize(df: DataFrame, family: str, with_family: bool = True) -> DataFra
     ]
     if with_family:
         cols.insert(0, F.lit(family).alias("family"))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def present_families(
@@ -156,7 +157,8 @@ def landed_files(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     return sorted(files, key=lambda item: item[1])
 
 
-def read_trip_file(spark: SparkSession, family: str, path: str) -> DataFrame:
-    """One landed trip file in the common trip schema."""
-    schema = FAMILIES[family][1]
-    return standardize(spark.read.schema(schema).parquet(path), family, with_family=False)
+def read_trip_files(spark: SparkSession, family: str, paths: list[str]) -> DataFrame:
+    """Landed files of one family in the common trip schema, with each row's file as ``source_name``."""
+    # Listed names have escaped characters, as has the name that a row's file is given.
+    rows = spark.read.schema(FAMILIES[family][1]).parquet(*map(unquote, paths))
+    return standardize(rows, family, with_family=False, keep=(F.input_file_name().alias("source_name"),))

@@ -2,9 +2,10 @@
 
 A window is a run of ``window`` benchmark words.  Of the hashes of all word
 runs of length ``GRAM`` inside a window the smallest is its fingerprint, on
-both sides, so a shared window always shares a fingerprint.  Fingerprints are
-joined first; each hit is then extended to its whole window, which must agree in
-every word.  All of it is DataFrame functions.
+both sides, so a shared window always shares a fingerprint.  Neighbouring windows
+mostly have the same one, so a document keeps it only where it changes.  These
+fingerprints are joined; each hit is then extended to the windows it stands for, which
+must agree in every word.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words in a hashed run.
 GRAM = 5
 
-# Benchmarks of up to this many distinct windows are broadcast.
-BROADCAST_ROWS = 500_000
+# Benchmarks are broadcast if their distinct windows name up to this many items in all.
+BROADCAST_ITEMS = 500_000
 
 
 def words_of(text: Column) -> Column:
@@ -81,33 +82,52 @@ def _run_hash(at: Column, size: int, *seed: Column) -> Column:
     return F.xxhash64(*seed, *(F.get("hashes", at + j) for j in range(size)))
 
 
-def _fingerprint(at: Column, size: int) -> Column:
-    """The smallest hash of the short runs inside the window at ``at``."""
+def _places(count: Column) -> Column:
+    """0 to ``count`` less one; none if it isn't positive."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _with_prints(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` with ``prints``, the fingerprint of the window at each place.
+
+    Each step is a column of its own, since Spark would work it out anew for every place otherwise.
+    """
     gram = min(GRAM, size)
-    runs = [_run_hash(at + i, gram) for i in range(size - gram + 1)]
-    return F.least(*runs) if len(runs) > 1 else runs[0]
+    if gram == 1:
+        rows = rows.withColumn("grams", F.transform("hashes", lambda h: F.xxhash64(h)))
+    else:
+        rows = rows.withColumn("grams", F.transform(_places(F.size("hashes") - gram + 1), lambda at: _run_hash(at, gram)))
+    if size == gram:
+        return rows.withColumnRenamed("grams", "prints")
+    inside = range(size - gram + 1)
+    return rows.withColumn("prints", F.transform(_places(F.size("hashes") - size + 1), lambda at: F.least(*(F.get("grams", at + i) for i in inside)))).drop("grams")
 
 
 def _hits(rows: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     """Where windows of one size occur: document, start and end, items."""
-    at = F.col("at")
 
     def whole(place: Column) -> Column:
         # Two hashes of all words of the window: 128 bits in place of the words.
         return F.struct(_run_hash(place, size).alias("one"), _run_hash(place, size, F.lit(1)).alias("two"))
 
-    windows = windows.select(_fingerprint(F.lit(0), size).alias("print"), whole(F.lit(0)).alias("run"), "items")
+    windows = _with_prints(windows, size).select(F.get("prints", F.lit(0)).alias("print"), whole(F.lit(0)).alias("run"), "items")
     prints = windows.select("print").distinct()
-    if windows.count() <= BROADCAST_ROWS:
+    if windows.agg(F.sum(F.size("items"))).first()[0] <= BROADCAST_ITEMS:
         windows, prints = F.broadcast(windows), F.broadcast(prints)
-    starts = F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size))
+    changes = F.filter(_places(F.size("prints")), lambda at: (at == 0) | (F.get("prints", at) != F.get("prints", at - 1)))
+    places = _with_prints(rows, size).withColumn("changes", changes)
+    spans = F.transform("changes", lambda at, i: F.struct(
+        at.alias("at"), (F.coalesce(F.get("changes", i + 1), F.size("prints")) - at).alias("n"), F.get("prints", at).alias("print"),
+    ))
     # The outer form keeps Spark from testing the array first, which would
     # split and hash every text twice.
-    places = rows.select("doc_id", "text_hash", "hashes", F.explode_outer(starts).alias("at"))
-    places = places.select("doc_id", "text_hash", "at", _fingerprint(at, size).alias("print"), whole(at).alias("run"))
-    near = places.join(prints, "print", "left_semi")
+    places = places.select("doc_id", "text_hash", "hashes", F.explode_outer(spans).alias("span")).select(
+        "doc_id", "text_hash", "span.*", F.slice("hashes", F.col("span.at") + 1, F.col("span.n") + size - 1).alias("hashes")
+    )
+    near = places.join(prints, "print", "left_semi").select("doc_id", "text_hash", "at", "hashes", F.explode(_places(F.col("n"))).alias("i"))
+    near = near.select("doc_id", "text_hash", (F.col("at") + F.col("i")).alias("start"), whole(F.col("i")).alias("run"))
     return near.join(windows.select("run", "items"), "run").select(
-        "doc_id", "text_hash", at.alias("start"), (at + size).alias("end"), "items"
+        "doc_id", "text_hash", "start", (F.col("start") + size).alias("end"), "items"
     )
 
 

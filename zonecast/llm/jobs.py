@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import decontamination, html_text, licenses, packing, simhash, substrings, token_counts, toxicity, url_rules, vectors
+from zonecast.llm import decontamination, html_text, license_texts, licenses, packing, simhash, substrings, token_counts, toxicity, url_rules, vectors
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -55,7 +55,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
-    templates = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    templates = spark.createDataFrame(license_texts.TEMPLATES, "license string, text string")
     return licenses.scan_licenses(table(spark, data_dir, "documents"), templates)
 
 

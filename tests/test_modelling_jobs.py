@@ -61,6 +61,17 @@ def test_reports_on_the_saved_model(spark, trained):
     assert len(inputs) == 8 and all(math.isclose(r.mae, metrics.mae) for r in inputs)
 
 
+def test_ranges_and_near_zones(spark, trained):
+    folder, metrics = trained
+    forecasts = {(r.zone, r.time_bin): r.prediction for r in modelling.predict_der(spark, folder, cutoff=CUTOFF).collect()}
+    ranged = modelling.forecast_ranges(spark, folder, cutoff=CUTOFF).collect()
+    assert {(r.zone, r.time_bin): r.prediction for r in ranged} == forecasts and len(ranged) == metrics.test_rows
+    assert all((r.half_width is None) == (r.known_errors < 7) for r in ranged) and any(r.held for r in ranged)
+    near = modelling.near_zone_forecasts(spark, folder, CUTOFF, trees=2, depth=3).collect()
+    assert {(r.zone, r.time_bin): r.own_prediction for r in near} == forecasts and len(near) == metrics.test_rows
+    assert any(r.near_demand for r in near) and all(math.isfinite(r.near_prediction) for r in near)
+
+
 def test_folds_of_any_period(spark):
     bins = ["2025-12-03 10:00:00", "2025-12-15 00:00:00", "2025-12-31 23:45:00", "2026-02-14 23:45:00"]
     rows = spark.createDataFrame([(b,) for b in bins], "time_bin string").select(F.col("time_bin").cast("timestamp_ntz"))

@@ -38,9 +38,10 @@ def surge_pipeline(
     learning_rate: float = GBT_LEARNING_RATE,
     seed: int = GBT_SEED,
     max_bins: int = 256,
+    features: tuple[str, ...] = MODEL_FEATURES,
 ) -> Pipeline:
-    """Unfitted pipeline: assemble the nine features, then boosted trees."""
-    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol=VECTOR)
+    """Unfitted pipeline: assemble the features, the nine by default, then boosted trees."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
     trees_stage = GBTRegressor(
         featuresCol=VECTOR,
         labelCol=LABEL,
@@ -60,7 +61,7 @@ def surge_pipeline(
 
 
 def fit_surge_model(train_rows: DataFrame, **settings) -> PipelineModel:
-    """Fit the pipeline on ``train_rows`` (the nine features and ``target_der``)."""
+    """Fit the pipeline on ``train_rows`` (the features and ``target_der``)."""
     return surge_pipeline(**settings).fit(train_rows)
 
 

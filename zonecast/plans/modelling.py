@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from zonecast.functions.surge import surge_action, surge_level
 from zonecast.functions.time import hour_cos, hour_of, hour_sin, ntz
 from zonecast.operators import model as model_ops
-from zonecast.operators import scoring
+from zonecast.operators import neighbours, ranges, scoring
 from zonecast.operators import weather as wx
 from zonecast.operators.cells import zone_cells
 from zonecast.operators.features import time_series_features, zone_order
+from zonecast.operators.fleet import travel_times
 from zonecast.plans import trip_job
 from zonecast.plans.cells import trip_job_dir
 from zonecast.plans.features import latest_per_zone
@@ -190,6 +191,37 @@ def local_weather_model_test(
     return spark.createDataFrame(results, "weather_clock STRING, train_rows BIGINT, test_rows BIGINT, mae DOUBLE")
 
 
+def near_zone_forecasts(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, **settings) -> DataFrame:
+    """Whether forecasts are better when the model also sees how busy the nearby zones are.
+
+    Each test row has the forecast of the saved model and that of a model with three more features.  Which
+    zones are near comes from trips before the cutoff only, so nothing is known from the test period.
+    """
+    cells = trip_job.checkpoint_cells(spark, data_dir, trip_job_dir(spark, data_dir))
+    near = neighbours.near_zones(travel_times(union_trips(spark, data_dir).where(F.col("pickup_ts") < ntz(cutoff))))
+    # Written once, since the fit passes over its input many times.
+    rows = checkpoint(neighbours.with_near_cells(model_input_table(spark, data_dir, cutoff), cells, near))
+    train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+    if train.isEmpty():
+        raise ValueError("the train split has no complete model input rows")
+    model = model_ops.fit_surge_model(train, features=(*MODEL_FEATURES, *neighbours.NEAR_FEATURES), **settings)
+    own = model_ops.predict(saved_model(spark, data_dir, cutoff), test).withColumnRenamed("prediction", "own_prediction")
+    return model_ops.predict(model, own).select(
+        "zone", "time_bin", *neighbours.NEAR_FEATURES, LABEL, "own_prediction", F.col("prediction").alias("near_prediction")
+    )
+
+
+def with_label_bins(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` with ``label_bin``, the bin of the zone's next cell, from which the label comes."""
+    return rows.join(cells.select("zone", "time_bin", F.lead("time_bin").over(zone_order()).alias("label_bin")), ["zone", "time_bin"])
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str, percent: int = 87, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Every test forecast with a range that shows how far to trust it, from the model's own past errors."""
+    cells = trip_job.checkpoint_cells(spark, data_dir, trip_job_dir(spark, data_dir))
+    return ranges.forecast_ranges(checkpoint(with_label_bins(predict_der(spark, data_dir, cutoff), cells)), percent)
+
+
 def known_by_month(rows: DataFrame, month: str) -> DataFrame:
     """The rows that a model for ``month`` may learn from.
 
@@ -212,9 +244,8 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, **settings) -> DataFr
     inputs = input_key(spark, data_dir), responses_key(spark, data_dir)
     out = job_dir(spark, "backtest", trip_job_dir(spark, data_dir), *inputs, *sorted(settings.items()))
     cells = trip_job.checkpoint_cells(spark, data_dir, trip_job_dir(spark, data_dir))
-    label_bins = cells.select("zone", "time_bin", F.lead("time_bin").over(zone_order()).alias("label_bin"))
     # Written once, since every fit passes over its input many times.
-    rows = checkpoint(model_input_table(spark, data_dir).join(label_bins, ["zone", "time_bin"]))
+    rows = checkpoint(with_label_bins(model_input_table(spark, data_dir), cells))
     months = sorted(r.month for r in rows.select(F.trunc("time_bin", "month").alias("month")).distinct().collect())  # 12 a year
 
     def forecast(month: date) -> str | None:

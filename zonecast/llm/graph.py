@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.tables import written
+from zonecast.llm.tables import joinable, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,20 +22,21 @@ def components(links: DataFrame) -> DataFrame:
     edges = written(_tidy(links), "links")
     merged = None
     turn = 0
-    while not edges.isEmpty():
+    while size := edges.count():
         turn += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         degrees = both.groupBy(F.col("a").alias("b")).agg((-F.count("*")).alias("rank"))
         first = F.min(F.struct("rank", F.xxhash64("b", F.lit(turn)).alias("order"), F.col("b").alias("node")))
         own = F.struct(F.col("own_rank").alias("rank"), F.xxhash64("a", F.lit(turn)).alias("order"), F.col("a").alias("node"))
-        best = both.join(degrees, "b").groupBy("a").agg(first.alias("first"), (-F.count("*")).alias("own_rank"))
+        best = both.join(joinable(degrees, size), "b").groupBy("a").agg(first.alias("first"), (-F.count("*")).alias("own_rank"))
         step = written(best.select(F.col("a").alias("node"), F.least("first", own)["node"].alias("into")), "merges")
+        step = joinable(step, size)
         merged = step if merged is None else written(_follow(merged, step, "into"), "merged")
         edges = written(_tidy(_follow(_follow(edges, step, "a"), step, "b")), "links")
     if merged is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     smallest = merged.groupBy("into").agg(F.least(F.min("node"), F.col("into")).alias("component"))
-    return merged.join(written(smallest, "smallest"), "into").select("node", "component")
+    return merged.join(joinable(written(smallest, "smallest")), "into").select("node", "component")
 
 
 def _tidy(links: DataFrame) -> DataFrame:

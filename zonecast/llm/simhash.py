@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.graph import components
-from zonecast.llm.tables import exact_ids, written
+from zonecast.llm.tables import exact_ids, joinable, written
 
 # Seed of the shingle hashes.
 SEED = 42
@@ -82,8 +82,8 @@ def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) ->
     )
     named = written(named, "grouped-fingerprints")
     smallest = named.groupBy("component").agg(F.min("first").alias("first"))
-    labels = written(named.drop("first").join(smallest, "component").select("fingerprint", "first"), "fingerprint-groups")
-    return rows.join(labels, "fingerprint").select(
+    labels = written(named.drop("first").join(joinable(smallest, named.count()), "component").select("fingerprint", "first"), "fingerprint-groups")
+    return rows.join(joinable(labels), "fingerprint").select(
         "doc_id", "text_hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"), (key == F.col("first")).alias("is_first"),
     )
@@ -120,7 +120,8 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
     close enough.  The full search then only returns pairs that this has not
     grouped yet, so a crowd of near copies doesn't return all of its pairs.
     """
-    cuts = segments(distinct.count(), max_bits)
+    count = distinct.count()
+    cuts = segments(count, max_bits)
     masks = [((1 << width) - 1) << low for low, width in cuts]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
 
@@ -132,7 +133,7 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
         return rows.select("*", F.inline(parts))
 
     centres = stored(distinct).groupBy("segment", "value").agg(F.max_by("fingerprint", F.struct("copies", "fingerprint")).alias("centre"))
-    stars = stored(distinct).join(written(centres, "centres"), ["segment", "value"]).where(close("fingerprint", "centre"))
+    stars = stored(distinct).join(joinable(written(centres, "centres"), count * len(cuts)), ["segment", "value"]).where(close("fingerprint", "centre"))
     stars = written(stars.select(F.col("fingerprint").alias("a"), F.col("centre").alias("b")).where("a <> b").distinct(), "stars")
     groups = components(stars)
     rows = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
@@ -150,5 +151,6 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
     )
     held = stored(rows).select(F.col("fingerprint").alias("b"), F.col("grouped").alias("group_b"), "segment", "value")
     same = (asked["segment"] == held["segment"]) & (asked["value"] == held["value"])
-    rest = asked.join(held, same & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & close("a", "b"))
+    # Every fingerprint asks under many values, so neither side fits one machine.
+    rest = asked.join(held.hint("merge"), same & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & close("a", "b"))
     return stars.unionByName(rest.select("a", "b"))

@@ -9,27 +9,29 @@ of the sequences.  Repeated rows are one document from the second stage on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm import jobs
 from zonecast.llm.decontamination import find_passages
 from zonecast.llm.packing import pack
 from zonecast.llm.simhash import near_duplicates
-from zonecast.llm.substrings import remove_repeats
-from zonecast.llm.tables import written
+from zonecast.llm.substrings import cut_repeats
+from zonecast.llm.tables import joinable, written
 from zonecast.llm.toxicity import score
 
 
-def _same_row(docs: DataFrame, listed: DataFrame) -> Column:
-    """Ids can be missing or repeated, so a document is told by its id and text."""
-    return docs["doc_id"].eqNullSafe(listed["listed_id"]) & (F.xxhash64(docs["text"]) == listed["listed_hash"])
+def _without(docs: DataFrame, rows: DataFrame, name: str, once: bool = False) -> DataFrame:
+    """The documents that aren't among ``rows`` (``doc_id`` and ``text_hash``), and repeated ones only ``once`` if asked.
 
-
-def _without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """The documents that aren't among ``rows`` (``doc_id`` and ``text_hash``)."""
-    listed = written(rows.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash")).distinct(), name)
-    return docs.join(listed, _same_row(docs, listed), "left_anti")
+    Ids can be missing or repeated, so a document is told by its id and text.  Both are one
+    key, so that the texts are shuffled once for the join and the repeated rows.
+    """
+    listed = written(rows.select(F.struct("doc_id", "text_hash").alias("key")).distinct(), name)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).cast(listed.schema["key"].dataType)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    rest = keyed.join(joinable(listed), "key", "left_anti")
+    return (rest.dropDuplicates(["key"]) if once else rest).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,19 +43,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
     rest = near_duplicates(docs, words=4, max_bits=4).where("NOT is_first")
-    return _without(docs, rest, "near-duplicate-documents").dropDuplicates(["doc_id", "text"])
+    return _without(docs, rest, "near-duplicate-documents", once=True)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing else go."""
-    cleaned = remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id", "text_hash"])
-    cleaned = cleaned.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash"), "kept")
-    cleaned = written(cleaned, "cut-documents")
-    joined = docs.join(cleaned, _same_row(docs, cleaned), "left")
-    text = F.coalesce(cleaned["kept"], docs["text"])
-    changed = {"text": text, "n_chars": F.when(cleaned["kept"].isNotNull(), F.length(text)).otherwise(docs["n_chars"]) if "n_chars" in docs.columns else None}
-    columns = [changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else docs[c] for c in docs.columns]
-    return joined.where(cleaned["kept"].isNull() | (cleaned["kept"] != "")).select(*columns)
+    found = cut_repeats(docs).where("n_removed = 0 OR kept <> ''")
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept")}
+
+    def column(name: str):
+        old = F.col("document")[name]
+        return F.when(F.col("n_removed") > 0, changed[name].cast(docs.schema[name].dataType)).otherwise(old) if name in changed else old
+
+    return found.select(*(column(c).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

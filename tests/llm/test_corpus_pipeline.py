@@ -52,3 +52,13 @@ def test_repeated_passages_are_cut_beside_missing_ids(docs, spark):
     rows = [(1, passage), (LARGE, f"{own[0]} {passage}"), (None, f"{own[1]} {passage}"), (None, own[2])]
     left = corpus_pipeline.cut_repeated_passages(spark, docs(rows).coalesce(1), "")
     assert texts(left) == sorted([(1, passage), (LARGE, own[0]), (None, own[1]), (None, own[2])], key=str)
+
+
+def test_texts_are_shuffled_once_to_drop_near_duplicates(docs, spark):
+    rows = docs([(i, prose(20)) for i in range(5)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = corpus_pipeline.drop_near_duplicates(spark, rows, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2  # the documents and the listed ones

@@ -14,11 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.tables import exact_ids, written
+from zonecast.llm.tables import joinable, written
 
 # Difference covers by period: every difference modulo the period occurs between two places.
 COVERS = {1: (0,), 7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
@@ -92,8 +93,15 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     ``doc_id`` don't remove each other's words; a null ``doc_id`` counts as larger
     than all.
     """
+    found = cut_repeats(documents.select("doc_id", "text"), window)
+    return found.select("document.doc_id", F.xxhash64("document.text").alias("text_hash"), "n_words", "n_removed", "kept")
+
+
+def cut_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
+    """As ``remove_repeats``, with each whole row of ``documents`` in a column ``document``."""
     # A null id is compared as the largest long.
-    docs = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"), "text", F.xxhash64("text").alias("text_hash"))
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank")
+    docs = documents.select(rank, "text")
 
     def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -101,9 +109,9 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             found = [np.unique(anchors(known.of(split_words(t)), window)[1]) for t in frame["text"]]
             yield pd.DataFrame({"anchor": np.concatenate(found), "rank": np.repeat(frame["rank"].to_numpy(), [len(f) for f in found])})
 
-    marks = written(docs.select("rank", "text").mapInPandas(mark, "anchor long, rank long"), "anchors")
+    marks = written(docs.mapInPandas(mark, "anchor long, rank long"), "anchors")
     shared = marks.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high").select("anchor")
-    shared = marks.join(written(shared, "shared-anchors"), "anchor", "left_semi")
+    shared = marks.join(joinable(written(shared, "shared-anchors")), "anchor", "left_semi")
     near = written(shared.groupBy("rank").agg(F.collect_set("anchor").alias("anchors")), "anchored-documents")
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,20 +120,24 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             found = [_near_windows(known.of(split_words(t)), a, window) for t, a in zip(frame["text"], frame["anchors"], strict=True)]
             yield pd.DataFrame({"run": np.concatenate(found), "rank": np.repeat(frame["rank"].to_numpy(), [len(f) for f in found])})
 
-    windows = written(docs.select("rank", "text").join(near, "rank").mapInPandas(whole, "run long, rank long"), "windows")
+    windows = written(docs.join(near, "rank").mapInPandas(whole, "run long, rank long"), "windows")
     first = windows.groupBy("run").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high")
-    repeats = windows.join(written(first.select("run", "low"), "first-windows"), "run").where("low < rank")
+    repeats = windows.join(joinable(written(first.select("run", "low"), "first-windows")), "run").where("low < rank")
     repeats = written(repeats.groupBy("rank").agg(F.collect_set("run").alias("runs")), "repeats")
 
-    def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for frame in frames:
-            rows = [_without(split_words(t), r, window, known) for t, r in zip(frame["text"], frame["runs"], strict=True)]
-            yield pd.concat([frame[["doc_id", "text_hash"]], pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"], index=frame.index)], axis=1)
-
-    rows = docs.join(repeats, "rank", "left").select("doc_id", "text_hash", "text", "runs")
-    found = exact_ids(rows).mapInPandas(clean, "doc_id string, text_hash long, n_words long, n_removed long, kept string")
-    return found.withColumn("doc_id", found["doc_id"].cast(docs.schema["doc_id"].dataType))
+        for batch in batches:
+            document, runs = batch.column("document"), batch.column("runs").to_pandas()
+            rows = [_without(split_words(t), r, window, known) for t, r in zip(document.field("text").to_pylist(), runs, strict=True)]
+            n_words, n_removed, kept = zip(*rows, strict=True) if rows else ((), (), ())
+            columns = [document, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["document", "n_words", "n_removed", "kept"])
+
+    whole_rows = documents.select(rank, F.struct("*").alias("document"))
+    rows = whole_rows.join(repeats, "rank", "left").select("document", "runs")
+    schema = rows.select("document").schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return rows.mapInArrow(clean, schema)
 
 
 def _near_windows(hashes: np.ndarray, shared: np.ndarray, window: int) -> np.ndarray:

@@ -65,3 +65,25 @@ def test_places_that_only_some_pages_have_become_optional():
 
 def test_no_pages(texts):
     assert texts([]) == {}
+
+
+def block(name: int, text: str) -> str:
+    """A block whose class no other number has; digits would be ignored."""
+    return f'<div class="own-{str(name).translate(str.maketrans("0123456789", "qrstuvwxyz"))}">{text}</div>'
+
+
+def test_rare_fixed_text_is_found_on_a_host_with_very_many_places(texts):
+    articles = {i: [prose(3) for _ in range(300)] for i in range(40)}
+    fixed = '<div class="end">Read more on our site.</div>'
+    pages = [
+        (i, f"http://a.example/{i}", "".join(block(1000 * i + n, b) for n, b in enumerate(blocks)) + (fixed if i % 5 == 0 else ""))
+        for i, blocks in articles.items()
+    ]
+    assert texts(pages) == {i: "\n\n".join(blocks) for i, blocks in articles.items()}
+
+
+def test_a_host_may_have_very_many_fixed_texts(texts):
+    articles = {i: prose(1500) for i in range(12)}
+    fixed = "".join(block(n, "abc") for n in range(1200))
+    pages = [(i, f"http://a.example/{i}", f"<p>{article}</p>{fixed}") for i, article in articles.items()]
+    assert texts(pages) == articles

@@ -66,8 +66,8 @@ DIGITS = re.compile(r"\d+")
 # Pages on which a text has to stand at one place to count as the site's.
 LEAST_PAGES = 5
 
-# Wrappers that one task aligns, and places that a wrapper keeps, the rarest going first.  Text
-# at a forgotten place counts as the article's.
+# Wrappers that one task aligns.  A host with more places than the second number has its wrapper
+# aligned in sections, and its pages get only the constant text that they hold.
 ALIGNED = 32
 MOST_PLACES = 1000
 
@@ -163,9 +163,6 @@ def align(one: Wrapper, other: Wrapper) -> Wrapper:
             merged += [(x[0], min(x[1], y[1]), max(x[2], y[2]), x[3] + y[3]) for x, y in zip(one[a:b], other[c:d], strict=True)]
         else:
             merged += one[a:b] + other[c:d]
-    if len(merged) > MOST_PLACES:
-        least = sorted((w[3] for w in merged), reverse=True)[MOST_PLACES]
-        merged = [w for w in merged if w[3] > least]
     return merged
 
 
@@ -182,43 +179,92 @@ def _place(place: str) -> tuple[bool, bool]:
     return True, aside or nested or comments
 
 
-WRAPPER = "host string, places array<string>, low array<long>, high array<long>, pages array<long>"
+WRAPPER = "host string, section long, places array<string>, low array<long>, high array<long>, pages array<long>"
+COLUMNS = ["places", "low", "high", "pages"]
 
 
-def _rows(wrappers: dict[str, Wrapper]) -> pd.DataFrame:
-    columns = ["places", "low", "high", "pages"]
-    return pd.DataFrame([(host, *([w[i] for w in wrapper] for i in range(4))) for host, wrapper in wrappers.items()], columns=["host", *columns])
+def _rows(wrappers: list[tuple[str, int, Wrapper]]) -> pd.DataFrame:
+    return pd.DataFrame([(host, section, *([w[i] for w in wrapper] for i in range(4))) for host, section, wrapper in wrappers], columns=["host", "section", *COLUMNS])
+
+
+def _wrappers(frame: pd.DataFrame) -> Iterator[Wrapper]:
+    return (list(zip(*row, strict=True)) for row in frame[COLUMNS].itertuples(index=False))
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper for each ``host`` of ``pages`` (``host``, ``html``).
+    """The wrapper of each ``host`` of ``pages`` (``host``, ``html``), in one or more sections.
 
     Each task aligns its own pages; then a few wrappers at a time are aligned, in rounds,
-    until every host has one.  So no task holds a whole host.
+    until every host has one.  So no task holds a whole host.  Only equal places are ever
+    aligned, so a wrapper of very many is dealt into sections by place, and none is left out.
     """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found: dict[str, Wrapper] = {}
+            full = []
             for host, html in zip(frame["host"], frame["html"], strict=True):
                 page = [(place, key, key, 1) for place, key, _ in outline(read_slots(html))]
                 found[host] = align(found[host], page) if host in found else page
-            yield _rows(found)
+                if len(found[host]) > MOST_PLACES:
+                    full.append((host, 0, found.pop(host)))
+            yield _rows([*((host, 0, wrapper) for host, wrapper in found.items()), *full])
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            dealt: list[tuple[str, int, Wrapper]] = []
+            for host, sections, wrapper in zip(frame["host"], frame["sections"], _wrappers(frame), strict=True):
+                parts: dict[int, Wrapper] = {}
+                for place in wrapper:
+                    parts.setdefault(xxhash.xxh64_intdigest(place[0]) % sections, []).append(place)
+                dealt += [(host, section, part) for section, part in parts.items()]
+            yield _rows(dealt)
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        wrappers = [list(zip(*row, strict=True)) for row in frame[["places", "low", "high", "pages"]].itertuples(index=False)]
-        return _rows({frame["host"].iloc[0]: reduce(align, wrappers)})
+        return _rows([(frame["host"].iloc[0], frame["section"].iloc[0], reduce(align, _wrappers(frame)))])
 
     wrappers = written(pages.mapInPandas(read, WRAPPER), "wrappers")
+    places = wrappers.select("host", F.explode("places").alias("place")).distinct().groupBy("host").count()
+    wide = written(places.where(F.col("count") > MOST_PLACES).select("host", F.ceil(F.col("count") / MOST_PLACES).alias("sections")), "wide-hosts")
+    if not wide.isEmpty():
+        narrow = wrappers.join(wide, "host", "left_anti")
+        wrappers = written(narrow.unionByName(wrappers.join(wide, "host").mapInPandas(split, WRAPPER)), "wrappers")
     turn = 0
-    while wrappers.groupBy("host").count().where("count > 1").limit(1).count():
+    while wrappers.groupBy("host", "section").count().where("count > 1").limit(1).count():
         turn += 1
-        parts = F.ceil(F.count("*").over(Window.partitionBy("host")) / ALIGNED)
+        parts = F.ceil(F.count("*").over(Window.partitionBy("host", "section")) / ALIGNED)
         dealt = wrappers.withColumn("part", F.pmod(F.xxhash64("low", "high", "pages", F.lit(turn)), parts))
-        wrappers = written(dealt.groupBy("host", "part").applyInPandas(merge, WRAPPER), "wrappers")
+        wrappers = written(dealt.groupBy("host", "section", "part").applyInPandas(merge, WRAPPER), "wrappers")
     return wrappers
 
 
+def constant_text(rows: DataFrame) -> DataFrame:
+    """Keys of the text that belongs to the site, for the pages of each ``known_host``.
+
+    A host with very many has a row for each text of a page instead, with the page's hash and
+    the keys found there; ``page`` is null for the others.
+    """
+    wrappers = learn_wrappers(rows.select("host", "html"))
+    same = F.filter(F.arrays_zip("low", "high", "pages"), lambda w: (w["low"] == w["high"]) & (w["pages"] >= LEAST_PAGES))
+    keys = written(wrappers.select(F.col("host").alias("known_host"), F.explode(F.transform(same, lambda w: w["low"])).alias("key")), "constant-keys")
+    sizes = keys.groupBy("known_host").count()
+    crowded = written(sizes.where(F.col("count") > MOST_PLACES).select("known_host"), "crowded-hosts")
+    whole = keys.join(crowded, "known_host", "left_anti").groupBy("known_host").agg(F.collect_list("key").alias("constant"))
+    whole = whole.select("known_host", F.lit(None).cast("long").alias("page"), "constant")
+    if crowded.isEmpty():
+        return written(whole, "constant-text")
+
+    def held(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = frame[["known_host", "page"]].assign(key=[list({key for _, key, _ in outline(read_slots(html))}) for html in frame["html"]])
+            yield found.explode("key").dropna(subset=["key"]).astype({"key": "int64"})
+
+    asking = rows.join(crowded, rows["host"] == crowded["known_host"]).select("known_host", F.xxhash64("html").alias("page"), "html")
+    asked = asking.mapInPandas(held, "known_host string, page long, key long")
+    own = asked.join(keys, ["known_host", "key"]).groupBy("known_host", "page").agg(F.collect_set("key").alias("constant"))
+    return written(whole.unionByName(own), "constant-text")
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page.
 
@@ -231,15 +277,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1), F.lit("")))
     # pandas rounds large numbers beside a null.
     rows = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    wrappers = learn_wrappers(rows.select("host", "html"))
-    same = F.filter(F.arrays_zip("low", "high", "pages"), lambda w: (w["low"] == w["high"]) & (w["pages"] >= LEAST_PAGES))
-    constant = written(wrappers.select(F.col("host").alias("known_host"), F.transform(same, lambda w: w["low"]).alias("constant")).where("size(constant) > 0"), "constant-text")
+    constant = constant_text(rows)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             known = [frozenset(c) if c is not None else frozenset() for c in frame["constant"]]
             yield frame[["page_id", "url"]].assign(text=[main_text(read_slots(html), c) for html, c in zip(frame["html"], known, strict=True)])
 
-    joined = rows.join(constant, rows["host"] == constant["known_host"], "left").select("page_id", "url", "html", "constant")
+    whole = constant.where("page IS NULL").drop("page")
+    joined = rows.join(whole, rows["host"] == whole["known_host"], "left").drop("known_host")
+    own = constant.where("page IS NOT NULL").select(F.col("known_host").alias("own_host"), F.col("page").alias("own_page"), F.col("constant").alias("own"))
+    if not own.isEmpty():
+        joined = joined.join(own, (F.col("host") == F.col("own_host")) & (F.xxhash64("html") == F.col("own_page")), "left")
+        joined = joined.withColumn("constant", F.coalesce("constant", "own"))
+    joined = joined.select("page_id", "url", "html", "constant")
     found = joined.mapInPandas(read, "page_id string, url string, text string")
     return found.withColumn("page_id", found["page_id"].cast(pages.schema["page_id"].dataType))

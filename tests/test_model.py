@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from zonecast.operators import model as model_ops
@@ -65,3 +66,16 @@ def test_beats_the_mean_and_survives_save_and_load(spark, tmp_path):
 def test_loading_without_a_save_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no saved surge model"):
         model_ops.load_model(spark, str(tmp_path / "missing"))
+
+
+@pytest.mark.parametrize(("rows", "stored_in"), [(40_000, 1), (5_000, 50)])
+def test_fits_on_even_shares_however_rows_are_stored(spark, monkeypatch, rows, stored_in):
+    fitted_on = []
+    monkeypatch.setattr(Pipeline, "fit", lambda self, train: fitted_on.append(train))
+    value = F.col("id").cast("double")
+    stored = spark.range(0, rows, 1, stored_in).select(*(value.alias(c) for c in (*MODEL_FEATURES, LABEL)))
+    # Beside partitions without rows, as a split read together with another has them.
+    model_ops.fit_surge_model(stored.union(spark.range(0, 1000, 1, 7).select(*(value.alias(c) for c in stored.columns)).where(f"{LABEL} < 0")))
+    shares = [r["count"] for r in fitted_on[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == rows and max(shares) - min(shares) <= 0.01 * rows
+    assert len(shares) == min(spark.sparkContext.defaultParallelism, math.ceil(rows / model_ops.MIN_TASK_ROWS))

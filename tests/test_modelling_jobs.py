@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from zonecast.plans import fleet, modelling
+from zonecast.plans import cells, fleet, modelling
 from zonecast.plans.weather import model_input_table
 
 # A cutoff of its own, so the small model isn't taken for the one that jobs train by default.
@@ -61,6 +61,13 @@ def test_reports_on_the_saved_model(spark, trained):
     assert len(inputs) == 8 and all(math.isclose(r.mae, metrics.mae) for r in inputs)
 
 
+def test_every_episode_after_the_cutoff_counts(spark, trained):
+    folder, _ = trained
+    hits = fleet.surge_episode_forecast_hits(spark, folder, cutoff=CUTOFF).collect()
+    lengths = [r.cells for r in cells.surge_episodes(spark, folder).where(F.col("start_bin") > CUTOFF).collect()]
+    assert {r.min_bins: r.episodes for r in hits} == {n: sum(m >= n for m in lengths) for n in lengths}
+
+
 def test_ranges_and_near_zones(spark, trained):
     folder, metrics = trained
     forecasts = {(r.zone, r.time_bin): r.prediction for r in modelling.predict_der(spark, folder, cutoff=CUTOFF).collect()}

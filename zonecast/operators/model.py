@@ -13,6 +13,8 @@ residual it fitted.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -31,6 +33,9 @@ from zonecast.storage import is_complete
 
 VECTOR = "feature_vector"
 
+# Training rows that make a task of their own worthwhile, and most rows of a task.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 1_000_000
+
 
 def surge_pipeline(
     trees: int = GBT_TREES,
@@ -60,9 +65,23 @@ def surge_pipeline(
     return Pipeline(stages=[assembler, trees_stage])
 
 
+def in_even_shares(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of equal size: one for each core, fewer for few rows, a multiple for very many.
+
+    Every level of every tree is a pass that ends with its slowest task.  Rows as they were read can
+    lie in a few large partitions or in many small ones, since files follow splits and zones.  They are
+    sorted, so that the same rows give the same bins.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(count / MIN_TASK_ROWS)) * math.ceil(count / (cores * MAX_TASK_ROWS))
+    return rows.repartition(max(tasks, 1)).sortWithinPartitions(*rows.columns)
+
+
 def fit_surge_model(train_rows: DataFrame, **settings) -> PipelineModel:
     """Fit the pipeline on ``train_rows`` (the features and ``target_der``)."""
-    return surge_pipeline(**settings).fit(train_rows)
+    pipeline = surge_pipeline(**settings)
+    used = [*pipeline.getStages()[0].getInputCols(), LABEL]
+    return pipeline.fit(in_even_shares(train_rows.select(*used)))
 
 
 def _marker(path: str) -> str:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.time import ntz
-from zonecast.operators import dispatch, drift, fleet, repeats, scoring, waits
+from zonecast.operators import dispatch, drift, fleet, repeats, reports, scoring, waits
 from zonecast.operators import weather as wx
-from zonecast.plans.cells import surge_episodes, zone_imbalance_cells
+from zonecast.plans import trip_job
+from zonecast.plans.cells import trip_job_dir, zone_imbalance_cells
 from zonecast.plans.modelling import predict_der, saved_model, scored_test_rows
 from zonecast.plans.weather import model_input_table, weather_local_time
 from zonecast.settings import CITY_TIME_ZONE, DEFAULT_CUTOFF
@@ -50,7 +51,9 @@ def forecast_error_by_zone(spark: SparkSession, data_dir: str, cutoff: str = DEF
 
 def surge_episode_forecast_hits(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Share of the surge episodes after the cutoff that the model saw coming, by length."""
-    episodes = surge_episodes(spark, data_dir).where(F.col("start_bin") > ntz(cutoff))
+    # The cells that the model's input comes from, so the trips are read once.
+    cells = trip_job.checkpoint_cells(spark, data_dir, trip_job_dir(spark, data_dir))
+    episodes = reports.surge_episodes(cells).where(F.col("start_bin") > ntz(cutoff))
     return fleet.episode_hits(episodes, predict_der(spark, data_dir, cutoff))
 
 
